@@ -127,9 +127,9 @@ def mann_whitney(df: DataFrame, value, flag, buckets: int = 64) -> DataFrame:
     n1, n0 = F.coalesce(F.col("n1"), F.lit(0.0)), F.coalesce(F.col("n0"), F.lit(0.0))
     big_n = n1 + n0
     u1 = F.col("r1") - n1 * (n1 + 1) / 2
-    sigma = F.sqrt(n1 * n0 / 12 * ((big_n + 1) - F.col("ties") / (big_n * (big_n - 1))))
+    sigma = F.sqrt(n1 * n0 / 12 * ((big_n + 1) - F.try_divide(F.col("ties"), big_n * (big_n - 1))))
     ok = (n1 > 0) & (n0 > 0) & (sigma > 0)
-    z = (u1 - n1 * n0 / 2) / sigma
+    z = F.try_divide(u1 - n1 * n0 / 2, sigma)
     return agg.select(
         n1.cast("bigint").alias("n1"),
         n0.cast("bigint").alias("n0"),
@@ -191,8 +191,9 @@ def bootstrap_mean_difference(df: DataFrame, value, flag, replicates: int = 1000
     )
     partial = data.mapInPandas(_bootstrap_partials(replicates, seed), "g int, b long, w double, wx double")
     per_rep = partial.groupBy("b").agg(
-        (F.sum(F.when(F.col("g") == 1, F.col("wx"))) / F.sum(F.when(F.col("g") == 1, F.col("w")))
-         - F.sum(F.when(F.col("g") == 0, F.col("wx"))) / F.sum(F.when(F.col("g") == 0, F.col("w")))).alias("d")
+        (F.try_divide(F.sum(F.when(F.col("g") == 1, F.col("wx"))), F.sum(F.when(F.col("g") == 1, F.col("w"))))
+         - F.try_divide(F.sum(F.when(F.col("g") == 0, F.col("wx"))), F.sum(F.when(F.col("g") == 0, F.col("w")))))
+        .alias("d")
     )
     tail = (1 - level) / 2
     bounds = per_rep.select(F.percentile("d", F.array(F.lit(tail), F.lit(1 - tail))).alias("q")).scalar()
@@ -240,14 +241,14 @@ def permutation_test(df: DataFrame, value, flag, replicates: int = 1000, seed: i
         F.sum("v").alias("total"),
         (F.avg(F.when(F.col("g") == 1, F.col("v"))) - F.avg(F.when(F.col("g") == 0, F.col("v")))).alias("observed"),
     )
-    share = data.select((F.sum("g") / F.count(F.lit(1))).alias("p")).scalar()
+    share = data.select(F.try_divide(F.sum("g"), F.count(F.lit(1))).alias("p")).scalar()
     partial = data.withColumn("p1", share).mapInPandas(
         _permutation_partials(replicates, seed), "b long, c1 double, s1 double"
     )
     reps = partial.groupBy("b").agg(F.sum("c1").alias("c1"), F.sum("s1").alias("s1"))
     t = totals.select(F.struct("n1", "n0", "total", "observed")).scalar()
-    d = F.col("s1") / F.col("c1") - (t.getField("total") - F.col("s1")) / (
-        t.getField("n1") + t.getField("n0") - F.col("c1")
+    d = F.try_divide(F.col("s1"), F.col("c1")) - F.try_divide(
+        t.getField("total") - F.col("s1"), t.getField("n1") + t.getField("n0") - F.col("c1")
     )
     # A tiny tolerance keeps the observed split itself counted despite rounding.
     hits = reps.select(

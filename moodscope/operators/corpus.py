@@ -94,8 +94,11 @@ def conform_moderation(verdicts: Column) -> Column:
     )
 
 
-def conform_source(df: DataFrame, id_column: str = CANON_ID) -> DataFrame:
-    """Narrow one export to the seven canonical columns, renaming its id."""
+def conform_source(df: DataFrame, id_column: str = CANON_ID, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Narrow one export to the seven canonical columns, renaming its id.
+
+    Columns named in ``keep`` are carried after the seven.
+    """
     require_fields(df, required_paths(id_column))
     return df.select(
         F.col(id_column).cast("string").alias("conversation_id"),
@@ -105,6 +108,7 @@ def conform_source(df: DataFrame, id_column: str = CANON_ID) -> DataFrame:
         F.col("redacted").cast("boolean").alias("redacted"),
         conform_messages(F.col("conversation")).alias("conversation"),
         conform_moderation(F.col("openai_moderation")).alias("openai_moderation"),
+        *keep,
     )
 
 

@@ -218,7 +218,7 @@ def sentiment_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("messages"),
         F.count(s).alias("n"),
         F.avg(s).alias("mean"),
-        (F.count(F.when(s > 0, 1)) / F.count(s)).alias("positive_share"),
+        F.try_divide(F.count(F.when(s > 0, 1)), F.count(s)).alias("positive_share"),
     )
 
 
