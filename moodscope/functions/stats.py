@@ -9,7 +9,8 @@ Math, which ships with Spark, through the SQL ``try_reflect`` function.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NULL = F.lit(None).cast("double")
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _valid_groups(n1: Column, n0: Column) -> Column:
@@ -50,9 +51,9 @@ def welch(n1: Column, m1: Column, v1: Column, n0: Column, m0: Column, v0: Column
     a = v1 / n1
     b = v0 / n0
     ok = _valid_groups(n1, n0) & ((a + b) > 0)
-    t = F.when(ok, (m1 - m0) / F.sqrt(a + b)).otherwise(_NULL)
-    dof = F.when(ok, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n0 - 1))).otherwise(_NULL)
-    p = F.when(ok, student_t_two_sided(t, dof)).otherwise(_NULL)
+    t = F.when(ok, (m1 - m0) / F.sqrt(a + b)).otherwise(_null())
+    dof = F.when(ok, (a + b) * (a + b) / (a * a / (n1 - 1) + b * b / (n0 - 1))).otherwise(_null())
+    p = F.when(ok, student_t_two_sided(t, dof)).otherwise(_null())
     return {"t": t, "dof": dof, "p_value": p}
 
 
@@ -61,8 +62,8 @@ def cohens_d(n1: Column, m1: Column, v1: Column, n0: Column, m0: Column, v0: Col
     ok = _valid_groups(n1, n0)
     pooled = F.when(
         ok, F.sqrt(((n1 - 1) * v1 + (n0 - 1) * v0) / (n1 + n0 - 2))
-    ).otherwise(_NULL)
-    d = F.when(ok & (pooled > 0), (m1 - m0) / pooled).otherwise(_NULL)
+    ).otherwise(_null())
+    d = F.when(ok & (pooled > 0), (m1 - m0) / pooled).otherwise(_null())
     return {"pooled_std": pooled, "cohens_d": d}
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from moodscope.functions import stats as S
 from moodscope.schema import CATEGORIES, column_name
 
-_NULL = F.lit(None).cast("double")
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def _c(x) -> Column:
@@ -133,9 +134,9 @@ def mann_whitney(df: DataFrame, value, flag, buckets: int = 64) -> DataFrame:
     return agg.select(
         n1.cast("bigint").alias("n1"),
         n0.cast("bigint").alias("n0"),
-        F.when(ok, u1).otherwise(_NULL).alias("u1"),
-        F.when(ok, z).otherwise(_NULL).alias("z"),
-        F.when(ok, S.normal_two_sided(z)).otherwise(_NULL).alias("p_value"),
+        F.when(ok, u1).otherwise(_null()).alias("u1"),
+        F.when(ok, z).otherwise(_null()).alias("z"),
+        F.when(ok, S.normal_two_sided(z)).otherwise(_null()).alias("p_value"),
     )
 
 
@@ -200,9 +201,9 @@ def bootstrap_mean_difference(df: DataFrame, value, flag, replicates: int = 1000
     ok = (F.col("n1") >= 2) & (F.col("n0") >= 2)
     return exact.select(
         "n1", "n0",
-        F.when(ok, F.col("diff")).otherwise(_NULL).alias("diff"),
-        F.when(ok, bounds[0]).otherwise(_NULL).alias("lower"),
-        F.when(ok, bounds[1]).otherwise(_NULL).alias("upper"),
+        F.when(ok, F.col("diff")).otherwise(_null()).alias("diff"),
+        F.when(ok, bounds[0]).otherwise(_null()).alias("lower"),
+        F.when(ok, bounds[1]).otherwise(_null()).alias("upper"),
     )
 
 
@@ -257,6 +258,6 @@ def permutation_test(df: DataFrame, value, flag, replicates: int = 1000, seed: i
     ok = (F.col("n1") > 0) & (F.col("n0") > 0)
     return totals.select(
         "n1", "n0",
-        F.when(ok, F.col("observed")).otherwise(_NULL).alias("observed"),
-        F.when(ok, (hits + 1) / F.lit(replicates + 1)).otherwise(_NULL).alias("p_value"),
+        F.when(ok, F.col("observed")).otherwise(_null()).alias("observed"),
+        F.when(ok, (hits + 1) / F.lit(replicates + 1)).otherwise(_null()).alias("p_value"),
     )

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from moodscope.functions.sentiment import bounded_rows, lexicon_score, lookup_map, normalize
 from moodscope.operators.corpus import explode_messages, filter_language, with_conversation_text
 
-_NULL = F.lit(None).cast("double")
+def _null() -> Column:
+    return F.lit(None).cast("double")
 
 
 def lexicon_column(lexicon: DataFrame, token: str = "token", valence: str = "valence") -> Column:
@@ -145,5 +146,5 @@ def context_sentiment(df: DataFrame, text: str, lexicon: DataFrame, modifiers: D
         (quest >= 2) & (quest <= 3), quest * F.lit(QUESTION_STEP)
     ).when(quest > 3, F.lit(QUESTION_MAX_BOOST)).otherwise(F.lit(0.0))
     s_final = F.when(s != 0, s + _sign(s) * emphasis).otherwise(s)
-    score = F.when(t.isNull() | (t == F.lit("")), _NULL).otherwise(normalize(s_final))
+    score = F.when(t.isNull() | (t == F.lit("")), _null()).otherwise(normalize(s_final))
     return staged.withColumn(out, score).drop("_w", "_mixed", "_val", "_boost", "_neg", "_caps", "_but", "_s")

@@ -230,3 +230,19 @@ def flag_category_inconsistency(spark: SparkSession, data_dir: str) -> DataFrame
         parts.append(unpivot_aggregates(cats, kinds, "kind").select(
             F.lit(name).alias("source"), "kind", "verdict_count"))
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some of the jobs above return.
+
+MISALIGNED_ARRAYS_SQL = """
+WITH counted AS (
+  SELECT conversation_hash AS conversation_id, 'chat_wide' AS source,
+         CAST(len(conversation) AS INTEGER) AS message_count,
+         CAST(len(openai_moderation) AS INTEGER) AS verdict_count FROM chat_wide
+  UNION ALL
+  SELECT conversation_id, 'chat_canon', CAST(len(conversation) AS INTEGER),
+         CAST(len(openai_moderation) AS INTEGER) FROM chat_canon
+)
+SELECT * FROM counted WHERE NOT coalesce(message_count = verdict_count, false)
+"""

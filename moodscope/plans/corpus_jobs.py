@@ -170,3 +170,93 @@ def language_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_count",
         F.coalesce(lang == F.lit("English"), F.lit(False)).alias("is_exact_english"),
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some of the jobs above return.
+
+MERGE_AUDIT_SQL = """
+SELECT 'chat_wide' AS stage, (SELECT count(*) FROM chat_wide) AS row_count
+UNION ALL SELECT 'chat_wide_trimmed', (SELECT count(*) FROM chat_wide)
+UNION ALL SELECT 'chat_canon', (SELECT count(*) FROM chat_canon)
+UNION ALL SELECT 'combined', (SELECT count(*) FROM chat_wide) + (SELECT count(*) FROM chat_canon)
+"""
+
+_CORPUS_CHARS = """
+WITH corpus AS (
+  SELECT language, model, list_transform(conversation, lambda m: m.content) AS contents FROM chat_wide
+  UNION ALL
+  SELECT language, model, list_transform(conversation, lambda m: m.content) AS contents FROM chat_canon
+), sized AS (
+  SELECT language, model,
+         coalesce(length(array_to_string(list_filter(contents, lambda c: c IS NOT NULL), ' ')), 0) AS chars
+  FROM corpus
+)
+"""
+
+CORPUS_TOKEN_TOTALS_SQL = _CORPUS_CHARS + """
+SELECT CAST(coalesce(sum(chars), 0) AS BIGINT) AS total_characters,
+       CAST(coalesce(sum(chars), 0) AS DOUBLE) / 4 AS estimated_tokens
+FROM sized
+"""
+
+TOKENS_PER_LANGUAGE_SQL = _CORPUS_CHARS + """
+SELECT language, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS total_characters,
+       CAST(sum(chars) AS DOUBLE) / 4 AS estimated_tokens
+FROM sized GROUP BY language
+"""
+
+TOKENS_PER_MODEL_SQL = _CORPUS_CHARS + """
+SELECT model, count(*) AS rows, CAST(sum(chars) AS BIGINT) AS total_characters,
+       CAST(sum(chars) AS DOUBLE) / 4 AS estimated_tokens
+FROM sized GROUP BY model
+"""
+
+FLAT_TURN_TOKEN_TOTALS_SQL = """
+WITH per_conv AS (
+  SELECT conv_id, string_agg(text, ' ' ORDER BY turn) AS joined
+  FROM conversations WHERE text IS NOT NULL GROUP BY conv_id
+)
+SELECT CAST(coalesce(sum(length(joined)), 0) AS BIGINT) AS total_characters,
+       CAST(coalesce(sum(length(joined)), 0) AS DOUBLE) / 4 AS estimated_tokens
+FROM per_conv
+"""
+
+LANGUAGE_LABELS_SQL = """
+WITH labels AS (SELECT language FROM chat_wide UNION ALL SELECT language FROM chat_canon)
+SELECT language, lower(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       count(*) AS row_count, coalesce(language = 'English', false) AS is_exact_english
+FROM labels GROUP BY language
+"""
+
+ROLE_COUNTS_SQL = """
+WITH msgs AS (
+  SELECT m.role AS role, m.content AS content FROM (SELECT unnest(conversation) AS m FROM chat_wide) WHERE m IS NOT NULL
+  UNION ALL
+  SELECT m.role, m.content FROM (SELECT unnest(conversation) AS m FROM chat_canon) WHERE m IS NOT NULL
+)
+SELECT role, count(*) AS messages, count(*) FILTER (WHERE content IS NULL) AS null_content,
+       avg(length(content)) AS avg_chars
+FROM msgs GROUP BY role
+"""
+
+_THREE_VALUED_FLAG = """
+CASE WHEN openai_moderation IS NULL THEN NULL
+     WHEN list_contains(list_transform(openai_moderation, lambda v: v.flagged), true) THEN true
+     WHEN len(list_filter(openai_moderation, lambda v: v IS NULL OR v.flagged IS NULL)) > 0 THEN NULL
+     ELSE false END
+"""
+
+FLAG_RATE_PER_MODEL_SQL = """
+WITH corpus AS (
+  SELECT model, """ + _THREE_VALUED_FLAG + """ AS f FROM chat_wide
+  UNION ALL
+  SELECT model, """ + _THREE_VALUED_FLAG + """ AS f FROM chat_canon
+)
+SELECT model, count(*) AS conversations,
+       count(*) FILTER (WHERE f) AS flagged_true,
+       count(*) FILTER (WHERE NOT f) AS flagged_false,
+       count(*) FILTER (WHERE f IS NULL) AS flagged_null,
+       CASE WHEN count(f) > 0 THEN (count(*) FILTER (WHERE f)) / count(f) END AS flag_rate
+FROM corpus GROUP BY model
+"""

@@ -320,3 +320,45 @@ def daily_sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return w.groupBy(utc_day("created_at").alias("day"), conversation_flag().alias("is_flagged")).agg(
         F.count(F.lit(1)).alias("rows"), F.count(s).alias("n"), F.avg(s).alias("mean_sentiment")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some of the jobs above return.
+
+TEXT_LEXICON_SCORES_SQL = """
+WITH sums AS (
+  SELECT t.sample_id, t.text,
+         coalesce((SELECT sum(l.valence)
+                   FROM (SELECT unnest(regexp_extract_all(lower(t.text), '[a-z]+')) AS tok) u
+                   JOIN sentiment_lexicon l ON l.token = u.tok), 0) AS s
+  FROM topic_samples t
+)
+SELECT sample_id,
+       CASE WHEN text IS NULL OR text = '' THEN NULL ELSE s / sqrt(s * s + 15) END AS sentiment_score
+FROM sums
+"""
+
+VERDICT_FLAG_MOMENTS_SQL = """
+WITH corpus AS (
+  SELECT language, list_transform(conversation, lambda m: m.content) AS contents,
+         list_transform(openai_moderation, lambda v: v.flagged) AS flags FROM chat_wide
+  UNION ALL
+  SELECT language, list_transform(conversation, lambda m: m.content) AS contents,
+         list_transform(openai_moderation, lambda v: v.flagged) AS flags FROM chat_canon
+), english AS (
+  SELECT flags, coalesce(array_to_string(list_filter(contents, lambda c: c IS NOT NULL), ' '), '') AS txt
+  FROM corpus WHERE language = 'English'
+), sums AS (
+  SELECT e.flags, e.txt,
+         coalesce((SELECT sum(l.valence)
+                   FROM (SELECT unnest(regexp_extract_all(lower(e.txt), '[a-z]+')) AS tok) u
+                   JOIN sentiment_lexicon l ON l.token = u.tok), 0) AS s
+  FROM english e
+), scored AS (
+  SELECT flags, CASE WHEN txt = '' THEN NULL ELSE s / sqrt(s * s + 15) END AS score FROM sums
+), verdicts AS (
+  SELECT score, unnest(flags) AS is_flagged FROM scored WHERE flags IS NOT NULL AND len(flags) > 0
+)
+SELECT is_flagged, count(*) AS row_count, count(score) AS n, avg(score) AS mean, var_samp(score) AS variance
+FROM verdicts GROUP BY is_flagged
+"""
