@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions import stats as S
 from moodscope.schema import CATEGORIES, column_name
+from moodscope.sources.io import materialize
 
 def _null() -> Column:
     return F.lit(None).cast("double")
@@ -101,10 +102,10 @@ def mann_whitney(df: DataFrame, value, flag, buckets: int = 64) -> DataFrame:
     base = df.where(_c(value).isNotNull() & _c(flag).isNotNull()).select(
         _c(value).cast("double").alias("v"), _c(flag).alias("g")
     )
-    counts = base.groupBy("v").agg(
+    counts = materialize(base.groupBy("v").agg(
         F.count(F.when(F.col("g"), 1)).cast("double").alias("c1"),
         F.count(F.when(~F.col("g"), 1)).cast("double").alias("c0"),
-    )
+    ))
     rng = counts.select(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi"))).scalar()
     lo, hi = rng.getField("lo"), rng.getField("hi")
     width = F.when(hi > lo, (hi - lo) / F.lit(buckets)).otherwise(F.lit(1.0))
@@ -184,7 +185,7 @@ def bootstrap_mean_difference(df: DataFrame, value, flag, replicates: int = 1000
     about its own size without a global shuffle. Each partition emits one
     partial (weight, weighted sum) per group and replicate.
     """
-    data = _labelled(df, value, flag)
+    data = materialize(_labelled(df, value, flag))
     exact = data.agg(
         F.count(F.when(F.col("g") == 1, 1)).alias("n1"),
         F.count(F.when(F.col("g") == 0, 1)).alias("n0"),
@@ -235,7 +236,7 @@ def permutation_test(df: DataFrame, value, flag, replicates: int = 1000, seed: i
     partition; each partition sends one (count, sum) per replicate.
     p_value = (1 + replicates with |diff| >= |observed|) / (replicates + 1).
     """
-    data = _labelled(df, value, flag)
+    data = materialize(_labelled(df, value, flag))
     totals = data.agg(
         F.count(F.when(F.col("g") == 1, 1)).alias("n1"),
         F.count(F.when(F.col("g") == 0, 1)).alias("n0"),
