@@ -91,7 +91,7 @@ def sentiment_by_category(df: DataFrame, score: str = "sentiment_score") -> Data
     return wide.select(F.inline(pairs))
 
 
-def mann_whitney(df: DataFrame, value, flag, buckets: int = 64) -> DataFrame:
+def mann_whitney(df: DataFrame, value, flag, buckets: int = 1024) -> DataFrame:
     """Rank-sum test of flag true (group 1) against false, tie-corrected normal approximation.
 
     Ranks are never materialised per row: values are first reduced to

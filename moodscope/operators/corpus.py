@@ -94,6 +94,27 @@ def conform_moderation(verdicts: Column) -> Column:
     )
 
 
+def slim_moderation(verdicts: Column, categories: bool = False) -> Column:
+    """Verdicts reduced to ``flagged`` (and the category map when asked).
+
+    Built from the extracted ``flagged`` (and ``categories``) arrays, so a
+    scan reads only those nested fields and skips the scores and any extra
+    verdict fields. A NULL verdict becomes a verdict of NULLs, which gives
+    the same three-valued flags.
+    """
+    flags = verdicts.getField("flagged")
+    if not categories:
+        return F.transform(flags, lambda f: F.struct(f.alias("flagged")))
+    cats = verdicts.getField("categories")
+    return F.transform(
+        flags,
+        lambda f, i: F.struct(
+            _category_map(F.try_element_at(cats, i + 1), "boolean").alias("categories"),
+            f.alias("flagged"),
+        ),
+    )
+
+
 def conform_source(df: DataFrame, id_column: str = CANON_ID, keep: tuple[str, ...] = ()) -> DataFrame:
     """Narrow one export to the seven canonical columns, renaming its id.
 

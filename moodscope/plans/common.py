@@ -8,10 +8,14 @@ and the other tables by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodscope.operators.corpus import conform_source, merge_corpora
-from moodscope.operators.sentiment import conversation_sentiment, message_sentiment
+from moodscope.functions.text import joined_text
+from moodscope.operators.corpus import conform_source, merge_corpora, slim_moderation
+from moodscope.operators.sentiment import conversation_sentiment, message_sentiment, score_sentiment
 from moodscope.schema import CANON_ID, WIDE_ID
 from moodscope.sources.io import read_table
 
@@ -49,6 +53,40 @@ def tagged_sources(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFr
     ]
 
 
+def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), text: bool = False,
+                categories: bool = False, english: bool = False, message_count: bool = False) -> DataFrame:
+    """Both exports, with only what a flag or text job reads.
+
+    Columns: ``conversation_id``, the top-level columns in ``keep``,
+    ``full_conversation_text`` when ``text`` (joined from the message contents
+    alone), ``message_count`` (elements, NULL ones included; NULL for a NULL
+    array) when ``message_count``, and ``openai_moderation`` reduced to flags (and category maps when
+    ``categories``). Rows are the corpus rows, duplicates kept; with
+    ``english`` only rows whose language is exactly 'English', filtered at the
+    scan. Flags, texts and counts equal those of the full corpus, while the
+    scan skips message roles and extras, category scores and verdict extras.
+    """
+    parts = []
+    for df, id_col in sources(spark, data_dir):
+        if english:
+            df = df.where(F.col("language") == F.lit("English"))
+        cols = [F.col(id_col).cast("string").alias("conversation_id"), *[F.col(k) for k in keep]]
+        if text:
+            cols.append(joined_text("conversation").alias("full_conversation_text"))
+        if message_count:
+            roles = F.col("conversation").getField("role")
+            cols.append(F.when(roles.isNotNull(), F.size(roles)).cast("int").alias("message_count"))
+        cols.append(slim_moderation(F.col("openai_moderation"), categories).alias("openai_moderation"))
+        parts.append(df.select(*cols))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def slim_scored(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), categories: bool = False) -> DataFrame:
+    """English corpus rows with their sentiment_score and flags, read narrowly."""
+    df = slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True)
+    return score_sentiment(df, "full_conversation_text", lexicon(spark, data_dir))
+
+
 def scored_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """English corpus rows with ``full_conversation_text`` and ``sentiment_score``."""
     return conversation_sentiment(corpus(spark, data_dir), lexicon(spark, data_dir))

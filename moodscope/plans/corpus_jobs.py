@@ -56,7 +56,7 @@ def merge_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twelve three-valued flags per corpus row: any verdict flagged, and any
     verdict with each category."""
-    return common.corpus(spark, data_dir).select("conversation_id", *[
+    return common.slim_corpus(spark, data_dir, categories=True).select("conversation_id", *[
         col.alias(name) for name, col in flag_columns().items()
     ])
 
@@ -111,9 +111,8 @@ def conversations_token_estimate(spark: SparkSession, data_dir: str) -> DataFram
 
 def conversation_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus rows per message count (NULL array its own row), with flagged rows."""
-    df = common.corpus(spark, data_dir)
-    n = F.when(F.col("conversation").isNotNull(), F.size("conversation"))
-    return df.groupBy(n.cast("int").alias("message_count")).agg(
+    df = common.slim_corpus(spark, data_dir, message_count=True)
+    return df.groupBy("message_count").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(conversation_flag() == F.lit(True), 1)).alias("flagged_rows"),
     )
@@ -149,12 +148,12 @@ def flag_rate(df: DataFrame, by: str) -> DataFrame:
 
 def flag_rate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flagged conversations per raw language label."""
-    return flag_rate(common.corpus(spark, data_dir), "language")
+    return flag_rate(common.slim_corpus(spark, data_dir, keep=("language",)), "language")
 
 
 def flag_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of flagged conversations per assistant model."""
-    return flag_rate(common.corpus(spark, data_dir), "model")
+    return flag_rate(common.slim_corpus(spark, data_dir, keep=("model",)), "model")
 
 
 def language_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def context_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_sentiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conversation sentiment of 14 overlapping cohorts, written as CSV."""
-    flagged = moderation_flags(common.scored_conversations(spark, data_dir))
+    flagged = moderation_flags(common.slim_scored(spark, data_dir, categories=True))
     report = cohorts.sentiment_by_category(flagged, SCORE)
     path = output_dir(spark, data_dir, "category_report")
     write_report(report, path)
@@ -81,17 +81,17 @@ def _verdict_moments(scored: DataFrame) -> DataFrame:
 
 def conversation_flag_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of conversation sentiment per conversation flag (each row once)."""
-    return cohorts.flag_moments(common.scored_conversations(spark, data_dir), SCORE, conversation_flag())
+    return cohorts.flag_moments(common.slim_scored(spark, data_dir), SCORE, conversation_flag())
 
 
 def verdict_flag_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments of conversation sentiment per verdict flag (a row once per verdict)."""
-    return _verdict_moments(common.scored_conversations(spark, data_dir))
+    return _verdict_moments(common.slim_scored(spark, data_dir))
 
 
 def hate_cohort_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict-flag moments inside conversations with a hate verdict."""
-    return _verdict_moments(filter_category(common.scored_conversations(spark, data_dir), "hate"))
+    return _verdict_moments(filter_category(common.slim_scored(spark, data_dir, categories=True), "hate"))
 
 
 def _verdict_welch(scored: DataFrame) -> DataFrame:
@@ -110,22 +110,22 @@ def _verdict_cohen(scored: DataFrame) -> DataFrame:
 
 def welch_test_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test of sentiment, flagged against unflagged verdict rows."""
-    return _verdict_welch(common.scored_conversations(spark, data_dir))
+    return _verdict_welch(common.slim_scored(spark, data_dir))
 
 
 def welch_test_hate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test, flagged against clean verdicts, inside hate conversations."""
-    return _verdict_welch(filter_category(common.scored_conversations(spark, data_dir), "hate"))
+    return _verdict_welch(filter_category(common.slim_scored(spark, data_dir, categories=True), "hate"))
 
 
 def cohens_d_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled standard deviation and Cohen's d, flagged minus unflagged verdict rows."""
-    return _verdict_cohen(common.scored_conversations(spark, data_dir))
+    return _verdict_cohen(common.slim_scored(spark, data_dir))
 
 
 def cohens_d_hate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohen's d, flagged minus clean verdicts, inside hate conversations."""
-    return _verdict_cohen(filter_category(common.scored_conversations(spark, data_dir), "hate"))
+    return _verdict_cohen(filter_category(common.slim_scored(spark, data_dir, categories=True), "hate"))
 
 
 def toxicity_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,23 +183,23 @@ def _per_category(df: DataFrame, test) -> DataFrame:
 
 def welch_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test of conversation sentiment, with against without each category."""
-    return _per_category(common.scored_conversations(spark, data_dir), cohorts.welch_test)
+    return _per_category(common.slim_scored(spark, data_dir, categories=True), cohorts.welch_test)
 
 
 def cohens_d_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohen's d of conversation sentiment, with minus without each category."""
-    return _per_category(common.scored_conversations(spark, data_dir), cohorts.cohens_d)
+    return _per_category(common.slim_scored(spark, data_dir, categories=True), cohorts.cohens_d)
 
 
 def welch_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's t-test, flagged against unflagged conversations, per model."""
-    scored = common.scored_conversations(spark, data_dir).withColumn("_f", conversation_flag())
+    scored = common.slim_scored(spark, data_dir, keep=("model",)).withColumn("_f", conversation_flag())
     return cohorts.welch_test(scored, SCORE, "_f", by=["model"])
 
 
 def sentiment_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean conversation sentiment per model, overall and by conversation flag."""
-    scored = common.scored_conversations(spark, data_dir)
+    scored = common.slim_scored(spark, data_dir, keep=("model",))
     f = conversation_flag()
     s = F.col(SCORE)
     return scored.groupBy("model").agg(
@@ -231,7 +231,7 @@ def paired_message_verdict_moments(spark: SparkSession, data_dir: str) -> DataFr
 
 def sentiment_histogram_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of conversation sentiment in twenty bins over [-1, 1) per conversation flag."""
-    scored = common.scored_conversations(spark, data_dir).where(F.col(SCORE).isNotNull())
+    scored = common.slim_scored(spark, data_dir).where(F.col(SCORE).isNotNull())
     b = F.least(F.floor((F.col(SCORE) + 1) * 10), F.lit(19))
     return scored.groupBy(conversation_flag().alias("is_flagged"), ((b - 10) / 10).alias("bin_low")).agg(
         F.count(F.lit(1)).alias("rows")
@@ -259,7 +259,7 @@ def conversation_vs_message_sentiment(spark: SparkSession, data_dir: str) -> Dat
         F.count(F.lit(1)).alias("n"),
         F.corr("c", "m").alias("pearson"),
         F.avg(F.abs(F.col("c") - F.col("m"))).alias("mean_abs_diff"),
-    ).select("n", F.when(F.col("n") >= 2, F.col("pearson")).alias("pearson"), "mean_abs_diff")
+    ).select("n", F.when((F.col("n") >= 2) & ~F.isnan("pearson"), F.col("pearson")).alias("pearson"), "mean_abs_diff")
 
 
 def sentiment_category_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,12 +280,12 @@ def sentiment_category_score_correlation(spark: SparkSession, data_dir: str) ->
     ).where(F.col(SCORE).isNotNull() & F.col("max_score").isNotNull())
     return stacked.groupBy("category").agg(
         F.count(F.lit(1)).alias("n"), F.corr(SCORE, "max_score").alias("pearson")
-    ).select("category", "n", F.when(F.col("n") >= 2, F.col("pearson")).alias("pearson"))
+    ).select("category", "n", F.when((F.col("n") >= 2) & ~F.isnan("pearson"), F.col("pearson")).alias("pearson"))
 
 
 def approx_sentiment_quantiles_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of conversation sentiment per conversation flag."""
-    scored = common.scored_conversations(spark, data_dir).where(F.col(SCORE).isNotNull())
+    scored = common.slim_scored(spark, data_dir).where(F.col(SCORE).isNotNull())
     q = F.percentile_approx(SCORE, [0.25, 0.5, 0.75], 10000)
     return scored.groupBy(conversation_flag().alias("is_flagged")).agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")
@@ -293,7 +293,7 @@ def approx_sentiment_quantiles_by_flag(spark: SparkSession, data_dir: str) -> Da
 
 
 def _conversation_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return common.scored_conversations(spark, data_dir).select(SCORE, conversation_flag().alias("is_flagged"))
+    return common.slim_scored(spark, data_dir).select(SCORE, conversation_flag().alias("is_flagged"))
 
 
 def bootstrap_mean_difference_ci(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def topic_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_sentiment_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, mean sentiment and flagged share of English conversations per predicted topic."""
-    scored = classify_linear(common.scored_conversations(spark, data_dir), "full_conversation_text",
+    scored = classify_linear(common.slim_scored(spark, data_dir), "full_conversation_text",
                              _weights(spark, data_dir))
     f = conversation_flag()
     return scored.groupBy(F.col("predicted_topic").alias("topic")).agg(
@@ -63,8 +63,8 @@ def topic_sentiment_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and flag counts of all corpus conversations per predicted topic."""
-    df = common.corpus(spark, data_dir).select(
-        joined_text("conversation").alias("_text"), conversation_flag().alias("_f")
+    df = common.slim_corpus(spark, data_dir, text=True).select(
+        F.col("full_conversation_text").alias("_text"), conversation_flag().alias("_f")
     )
     df = classify_linear(df, "_text", _weights(spark, data_dir))
     return df.groupBy(F.col("predicted_topic").alias("topic")).agg(
