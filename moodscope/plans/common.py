@@ -54,7 +54,8 @@ def tagged_sources(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFr
 
 
 def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), text: bool = False,
-                categories: bool = False, english: bool = False, message_count: bool = False) -> DataFrame:
+                categories: bool = False, english: bool = False, message_count: bool = False,
+                moderation: bool = True) -> DataFrame:
     """Both exports, with only what a flag or text job reads.
 
     Columns: ``conversation_id``, the top-level columns in ``keep``,
@@ -76,7 +77,8 @@ def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
         if message_count:
             roles = F.col("conversation").getField("role")
             cols.append(F.when(roles.isNotNull(), F.size(roles)).cast("int").alias("message_count"))
-        cols.append(slim_moderation(F.col("openai_moderation"), categories).alias("openai_moderation"))
+        if moderation:
+            cols.append(slim_moderation(F.col("openai_moderation"), categories).alias("openai_moderation"))
         parts.append(df.select(*cols))
     return reduce(DataFrame.unionByName, parts)
 

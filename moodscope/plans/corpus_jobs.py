@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.flags import conversation_flag, flag_columns
 from moodscope.functions.text import code_points, joined_text, strip_space
-from moodscope.operators.corpus import character_count, conform_wide, nest_turns
+from moodscope.operators.corpus import conform_wide, nest_turns
 from moodscope.plans import common
 from moodscope.schema import CORPUS_COLUMNS
 from moodscope.sources.io import output_dir, read_table, write_corpus
@@ -61,9 +61,18 @@ def conversation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     ])
 
 
+def _texts(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Corpus rows with only ``keep`` and the joined message text (contents alone are read)."""
+    return common.slim_corpus(spark, data_dir, keep=keep, text=True, moderation=False)
+
+
+def _chars():
+    return code_points("full_conversation_text").cast("int")
+
+
 def conversation_character_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code points of each corpus row's space-joined message text."""
-    return common.corpus(spark, data_dir).select("conversation_id", character_count().alias("character_count"))
+    return _texts(spark, data_dir).select("conversation_id", _chars().alias("character_count"))
 
 
 def token_totals(df: DataFrame, chars, by=()) -> DataFrame:
@@ -78,21 +87,19 @@ def token_totals(df: DataFrame, chars, by=()) -> DataFrame:
 
 def estimate_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total characters and estimated tokens over the whole corpus, all languages."""
-    return token_totals(common.corpus(spark, data_dir), character_count()).select(
-        "total_characters", "estimated_tokens"
-    )
+    return token_totals(_texts(spark, data_dir), _chars()).select("total_characters", "estimated_tokens")
 
 
 def token_estimate_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and estimated tokens per raw language label."""
-    return token_totals(common.corpus(spark, data_dir), character_count(), ["language"]).select(
+    return token_totals(_texts(spark, data_dir, ("language",)), _chars(), ["language"]).select(
         "language", "rows", "total_characters", "estimated_tokens"
     )
 
 
 def token_estimate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Characters and estimated tokens per assistant model."""
-    return token_totals(common.corpus(spark, data_dir), character_count(), ["model"]).select(
+    return token_totals(_texts(spark, data_dir, ("model",)), _chars(), ["model"]).select(
         "model", "rows", "total_characters", "estimated_tokens"
     )
 

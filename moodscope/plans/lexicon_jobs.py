@@ -22,8 +22,8 @@ def lexicon_tokens(tokens: Column, lexicon: Column) -> Column:
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of word tokens found in the lexicon, per raw language label."""
     lex = lexicon_column(common.lexicon(spark, data_dir))
-    df = common.corpus(spark, data_dir).select(
-        "language", word_tokens(joined_text("conversation")).alias("_t")
+    df = common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False).select(
+        "language", word_tokens(F.col("full_conversation_text")).alias("_t")
     )
     out = df.groupBy("language").agg(
         F.coalesce(F.sum(F.size("_t")), F.lit(0)).cast("bigint").alias("tokens"),
