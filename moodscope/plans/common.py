@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import joined_text
-from moodscope.operators.corpus import conform_source, merge_corpora, slim_moderation
+from moodscope.operators.corpus import conform_source, filter_language, merge_corpora, slim_moderation
 from moodscope.operators.sentiment import conversation_sentiment, message_sentiment, score_sentiment
 from moodscope.schema import CANON_ID, WIDE_ID
-from moodscope.sources.io import read_table
+from moodscope.sources.io import read_table, spread
 
 WIDE = "chat_wide"
 CANON = "chat_canon"
@@ -85,15 +85,17 @@ def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
 
 def slim_scored(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), categories: bool = False) -> DataFrame:
     """English corpus rows with their sentiment_score and flags, read narrowly."""
-    df = slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True)
+    df = spread(slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True))
     return score_sentiment(df, "full_conversation_text", lexicon(spark, data_dir))
 
 
 def scored_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """English corpus rows with ``full_conversation_text`` and ``sentiment_score``."""
-    return conversation_sentiment(corpus(spark, data_dir), lexicon(spark, data_dir))
+    english = spread(filter_language(corpus(spark, data_dir)))
+    return conversation_sentiment(english, lexicon(spark, data_dir), language=None)
 
 
 def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message of English corpus rows, with ``message_index`` and score."""
-    return message_sentiment(corpus(spark, data_dir), lexicon(spark, data_dir))
+    english = spread(filter_language(corpus(spark, data_dir)))
+    return message_sentiment(english, lexicon(spark, data_dir), language=None)

@@ -6,9 +6,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodscope.functions.text import code_points, joined_text, word_tokens
+from moodscope.functions.text import code_points, word_tokens
 from moodscope.operators.sentiment import lexicon_column
 from moodscope.plans import common
+from moodscope.sources.io import spread
 
 # A token is reported as frequent when it makes up at least this share of all tokens.
 HEAVY_HITTER_SHARE = 0.005
@@ -22,7 +23,7 @@ def lexicon_tokens(tokens: Column, lexicon: Column) -> Column:
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of word tokens found in the lexicon, per raw language label."""
     lex = lexicon_column(common.lexicon(spark, data_dir))
-    df = common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False).select(
+    df = spread(common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False)).select(
         "language", word_tokens(F.col("full_conversation_text")).alias("_t")
     )
     out = df.groupBy("language").agg(

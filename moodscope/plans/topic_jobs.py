@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.flags import conversation_flag
-from moodscope.functions.text import joined_text, strip_space
+from moodscope.functions.text import strip_space
 from moodscope.functions.topics import topic_weight_map
 from moodscope.operators.learn import predict_topics, topic_label, train_topic_model
 from moodscope.operators.topics import (
@@ -19,7 +19,7 @@ from moodscope.operators.topics import (
 )
 from moodscope.plans import common
 from moodscope.schema import PROMPT_TOPICS, TOPICS
-from moodscope.sources.io import read_table
+from moodscope.sources.io import read_table, spread
 
 # Labelled samples whose id is a multiple of this are held out for evaluation.
 HOLDOUT_MODULUS = 5
@@ -63,7 +63,7 @@ def topic_sentiment_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and flag counts of all corpus conversations per predicted topic."""
-    df = common.slim_corpus(spark, data_dir, text=True).select(
+    df = spread(common.slim_corpus(spark, data_dir, text=True)).select(
         F.col("full_conversation_text").alias("_text"), conversation_flag().alias("_f")
     )
     df = classify_linear(df, "_text", _weights(spark, data_dir))

@@ -22,7 +22,9 @@ def _messages(spark, rows):
 
 
 def test_character_count_and_text(spark):
-    m = lambda c: Row(content=c, role="user")
+    def m(c):
+        return Row(content=c, role="user")
+
     df = _messages(spark, [
         [m("a"), m(None), None, m("b")],
         [],
@@ -42,7 +44,9 @@ def test_explode_messages_keeps_positions_and_null_elements(spark):
 
 
 def test_three_valued_flags(spark):
-    v = lambda f, hate=None: Row(categories={"hate": hate}, category_scores={}, flagged=f)
+    def v(f, hate=None):
+        return Row(categories={"hate": hate}, category_scores={}, flagged=f)
+
     schema = ("id int, openai_moderation array<struct<categories:map<string,boolean>,"
               "category_scores:map<string,double>,flagged:boolean>>")
     df = spark.createDataFrame([
