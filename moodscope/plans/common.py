@@ -83,6 +83,30 @@ def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (),
     return reduce(DataFrame.unionByName, parts)
 
 
+def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message of the corpus (all languages, duplicates kept):
+    ``conversation_id``, 0-based ``message_index``, ``content`` and the
+    ``flagged`` value of the verdict at the same position (NULL when that
+    verdict is missing or NULL).
+
+    Only the message contents and the verdict flags are read. A NULL message
+    and a message with NULL content both give a NULL ``content``.
+    """
+    parts = []
+    for df, id_col in sources(spark, data_dir):
+        flags = F.col("openai_moderation").getField("flagged")
+        pairs = F.transform(
+            F.col("conversation").getField("content"),
+            lambda c, i: F.struct(
+                i.cast("int").alias("message_index"),
+                c.alias("content"),
+                F.try_element_at(flags, i + 1).alias("flagged"),
+            ),
+        )
+        parts.append(df.select(F.col(id_col).cast("string").alias("conversation_id"), F.inline(pairs)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def slim_scored(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), categories: bool = False) -> DataFrame:
     """English corpus rows with their sentiment_score and flags, read narrowly."""
     df = spread(slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True))

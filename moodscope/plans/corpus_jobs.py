@@ -22,11 +22,18 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every input row is kept (the row count is the sum of both exports). The
     output folder is replaced on each run; the committer publishes files only
-    when the write succeeds. Returns the written corpus, read back.
+    when the write succeeds. The row counts of each export, of the trimmed
+    wide export and of the written union are written beside it. Returns the
+    written corpus, read back.
     """
     path = output_dir(spark, data_dir, "combined_corpus")
     write_corpus(common.corpus(spark, data_dir), path)
-    return spark.read.parquet(path).select(*CORPUS_COLUMNS)
+    written = spark.read.parquet(path).select(*CORPUS_COLUMNS)
+    counts = merge_audit(spark, data_dir).where(F.col("stage") != F.lit("combined")).unionByName(
+        written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("combined").alias("stage"), "row_count")
+    )
+    write_corpus(counts.coalesce(1), output_dir(spark, data_dir, "combined_corpus_counts"))
+    return written
 
 
 def conform_wide_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,25 +18,6 @@ HOLDOUT_ID_SUFFIXES = ("e", "f")
 PROFILE_CLUSTERS = 6
 
 
-def message_examples(corpus: DataFrame) -> DataFrame:
-    """Messages paired with the verdict at the same position, where the message,
-    its content, the verdict and its flag are all present; label = flagged."""
-    pairs = F.transform(
-        F.col("conversation"),
-        lambda m, i: F.struct(
-            i.cast("int").alias("message_index"),
-            m.getField("content").alias("content"),
-            F.try_element_at(F.col("openai_moderation"), i + 1).getField("flagged").alias("label"),
-            m.isNotNull().alias("_m"),
-            F.try_element_at(F.col("openai_moderation"), i + 1).isNotNull().alias("_v"),
-        ),
-    )
-    rows = corpus.select("conversation_id", F.inline(pairs))
-    return rows.where(
-        F.col("_m") & F.col("_v") & F.col("content").isNotNull() & F.col("label").isNotNull()
-    ).drop("_m", "_v")
-
-
 def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to predict a message's own verdict flag from its text (TF-IDF +
     logistic regression) and score the held-out conversations' messages.
@@ -45,7 +26,10 @@ def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     persisted table instead of re-deriving it from the exports.
     """
     path = output_dir(spark, data_dir, "toxicity_examples")
-    write_corpus(message_examples(common.corpus(spark, data_dir)), path)
+    examples = common.message_pairs(spark, data_dir).where(
+        F.col("content").isNotNull() & F.col("flagged").isNotNull()
+    )
+    write_corpus(examples.withColumnRenamed("flagged", "label"), path)
     examples = spark.read.parquet(path)
     held_out = F.substring(F.col("conversation_id"), -1, 1).isin(list(HOLDOUT_ID_SUFFIXES))
     model = train_binary_text_model(examples.where(~held_out), "content", "label")

@@ -33,23 +33,9 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumn("coverage", F.try_divide(F.col("lexicon_tokens"), F.col("tokens")))
 
 
-def message_verdicts(df: DataFrame) -> DataFrame:
-    """One row per non-NULL message: ``content`` and ``flagged`` of the verdict
-    at the same position (NULL when that verdict is missing or NULL)."""
-    paired = F.transform(
-        F.col("conversation"),
-        lambda m, i: F.struct(
-            m.isNotNull().alias("present"),
-            m.getField("content").alias("content"),
-            F.try_element_at(F.col("openai_moderation"), i + 1).getField("flagged").alias("flagged"),
-        ),
-    )
-    return df.select(F.inline(paired)).where(F.col("present")).drop("present")
-
-
 def _flagged_lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon_column(common.lexicon(spark, data_dir))
-    msgs = message_verdicts(common.corpus(spark, data_dir)).where(F.col("flagged").isNotNull())
+    msgs = spread(common.message_pairs(spark, data_dir).where(F.col("flagged").isNotNull()))
     return msgs.select(
         "flagged", F.explode(lexicon_tokens(word_tokens(F.col("content")), lex)).alias("token")
     )
