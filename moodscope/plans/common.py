@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import joined_text
-from moodscope.operators.corpus import conform_source, filter_language, merge_corpora, slim_moderation
+from moodscope.operators.corpus import filter_language, merge_corpora, slim_moderation
 from moodscope.operators.sentiment import conversation_sentiment, message_sentiment, score_sentiment
 from moodscope.schema import CANON_ID, WIDE_ID
 from moodscope.sources.io import read_table, spread
@@ -45,14 +45,6 @@ def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_corpora(sources(spark, data_dir))
 
 
-def tagged_sources(spark: SparkSession, data_dir: str) -> list[tuple[str, DataFrame]]:
-    """Each export conformed to the corpus schema, with its name."""
-    return [
-        (WIDE, conform_source(wide(spark, data_dir), WIDE_ID)),
-        (CANON, conform_source(canon(spark, data_dir), CANON_ID)),
-    ]
-
-
 def slim_corpus(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), text: bool = False,
                 categories: bool = False, english: bool = False, message_count: bool = False,
                 moderation: bool = True) -> DataFrame:

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from moodscope.functions import stats as S
 from moodscope.functions.flags import flag_columns
 from moodscope.operators import cohorts
-from moodscope.operators.corpus import character_count, explode_messages, with_conversation_text
+from moodscope.operators.corpus import (
+    character_count,
+    explode_messages,
+    explode_moderation,
+    with_conversation_text,
+)
 from moodscope.operators.sentiment import context_sentiment, score_sentiment
 from moodscope.operators.topics import classify_linear
 
@@ -43,6 +48,15 @@ def test_explode_messages_keeps_positions_and_null_elements(spark):
     assert [(r.id, r.message_index, r.conversation is None) for r in rows] == [(0, 0, False), (0, 1, True)]
 
 
+def test_explode_moderation_keeps_only_named_fields(spark):
+    schema = ("id int, openai_moderation array<struct<categories:map<string,boolean>,"
+              "category_scores:map<string,double>,flagged:boolean>>")
+    verdict = Row(categories={"hate": True}, category_scores={"hate": 0.9}, flagged=True)
+    df = spark.createDataFrame([(0, [verdict, None]), (1, []), (2, None)], schema)
+    rows = explode_moderation(df, fields=("flagged",)).orderBy("id", "verdict_index").collect()
+    assert [(r.id, r.verdict_index, r.element) for r in rows] == [(0, 0, Row(flagged=True)), (0, 1, None)]
+
+
 def test_three_valued_flags(spark):
     def v(f, hate=None):
         return Row(categories={"hate": hate}, category_scores={}, flagged=f)
