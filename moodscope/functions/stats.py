@@ -9,6 +9,7 @@ Math, which ships with Spark, through the SQL ``try_reflect`` function.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def _null() -> Column:
     return F.lit(None).cast("double")
 

@@ -19,6 +19,7 @@ from moodscope.functions import stats as S
 from moodscope.schema import CATEGORIES, column_name
 from moodscope.sources.io import materialize
 
+
 def _null() -> Column:
     return F.lit(None).cast("double")
 

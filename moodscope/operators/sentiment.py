@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from moodscope.functions.sentiment import bounded_rows, lexicon_score, lookup_map, normalize
 from moodscope.operators.corpus import explode_messages, filter_language, with_conversation_text
 
+
 def _null() -> Column:
     return F.lit(None).cast("double")
 

@@ -273,3 +273,16 @@ SELECT model, count(*) AS conversations,
        CASE WHEN count(f) > 0 THEN (count(*) FILTER (WHERE f)) / count(f) END AS flag_rate
 FROM corpus GROUP BY model
 """
+
+CHARACTER_COUNTS_SQL = """
+WITH corpus AS (
+  SELECT conversation_hash AS conversation_id, list_transform(conversation, lambda m: m.content) AS contents
+  FROM chat_wide
+  UNION ALL
+  SELECT conversation_id, list_transform(conversation, lambda m: m.content) FROM chat_canon
+)
+SELECT conversation_id,
+       CAST(coalesce(length(array_to_string(list_filter(contents, lambda c: c IS NOT NULL), ' ')), 0) AS INTEGER)
+         AS character_count
+FROM corpus
+"""

@@ -362,3 +362,31 @@ WITH corpus AS (
 SELECT is_flagged, count(*) AS row_count, count(score) AS n, avg(score) AS mean, var_samp(score) AS variance
 FROM verdicts GROUP BY is_flagged
 """
+
+CONVERSATION_FLAG_MOMENTS_SQL = """
+WITH corpus AS (
+  SELECT language, list_transform(conversation, lambda m: m.content) AS contents,
+         list_transform(openai_moderation, lambda v: v.flagged) AS flags FROM chat_wide
+  UNION ALL
+  SELECT language, list_transform(conversation, lambda m: m.content) AS contents,
+         list_transform(openai_moderation, lambda v: v.flagged) AS flags FROM chat_canon
+), english AS (
+  SELECT flags, coalesce(array_to_string(list_filter(contents, lambda c: c IS NOT NULL), ' '), '') AS txt
+  FROM corpus WHERE language = 'English'
+), sums AS (
+  SELECT e.flags, e.txt,
+         coalesce((SELECT sum(l.valence)
+                   FROM (SELECT unnest(regexp_extract_all(lower(e.txt), '[a-z]+')) AS tok) u
+                   JOIN sentiment_lexicon l ON l.token = u.tok), 0) AS s
+  FROM english e
+), scored AS (
+  SELECT CASE WHEN flags IS NULL THEN NULL
+              WHEN list_contains(flags, true) THEN true
+              WHEN len(list_filter(flags, lambda f: f IS NULL)) > 0 THEN NULL
+              ELSE false END AS is_flagged,
+         CASE WHEN txt = '' THEN NULL ELSE s / sqrt(s * s + 15) END AS score
+  FROM sums
+)
+SELECT is_flagged, count(*) AS row_count, count(score) AS n, avg(score) AS mean, var_samp(score) AS variance
+FROM scored GROUP BY is_flagged
+"""
