@@ -12,7 +12,7 @@ from moodscope.functions.flags import conversation_flag
 from moodscope.functions.sentiment import lexicon_score
 from moodscope.functions.text import utc_day
 from moodscope.operators import cohorts
-from moodscope.operators.corpus import character_count, with_conversation_text
+from moodscope.operators.corpus import character_count, filter_language, with_conversation_text
 from moodscope.operators.moderation import filter_category, moderation_flags, verdict_rows
 from moodscope.operators.sentiment import context_sentiment as context_rules
 from moodscope.operators.sentiment import (
@@ -23,7 +23,7 @@ from moodscope.operators.sentiment import (
 )
 from moodscope.plans import common
 from moodscope.schema import CATEGORIES, CORPUS_COLUMNS, column_name
-from moodscope.sources.io import output_dir, read_table, write_corpus, write_report
+from moodscope.sources.io import output_dir, read_table, spread, write_corpus, write_report
 
 SCORE = "sentiment_score"
 
@@ -142,8 +142,10 @@ def toxicity_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = corpus.agg(F.coalesce(F.sum(character_count()), F.lit(0)).cast("bigint").alias("total_characters"))
     tokens = tokens.withColumn("estimated_tokens", F.col("total_characters") / F.lit(4.0))
     write_corpus(tokens, output_dir(spark, data_dir, "study/token_estimate"))
-    scored = _persisted(spark, conversation_sentiment(corpus, lex), data_dir, "study/scored_conversations")
-    write_corpus(message_sentiment(corpus, lex), output_dir(spark, data_dir, "study/scored_messages"))
+    english = spread(filter_language(corpus))
+    scored = _persisted(spark, conversation_sentiment(english, lex, language=None), data_dir,
+                        "study/scored_conversations")
+    write_corpus(message_sentiment(english, lex, language=None), output_dir(spark, data_dir, "study/scored_messages"))
     write_report(
         cohorts.sentiment_by_category(moderation_flags(scored), SCORE),
         output_dir(spark, data_dir, "study/category_report"),
