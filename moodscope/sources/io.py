@@ -68,8 +68,13 @@ def spread(df: DataFrame) -> DataFrame:
     yields fewer partitions than the cluster has task slots (a few large row
     groups). Large inputs already have many partitions and are left as they
     are, so no shuffle is added at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) keep the plan as it is.
+        return df
+    if partitions < slots:
         return df.repartition(slots)
     return df
 
