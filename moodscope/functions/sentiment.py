@@ -33,13 +33,15 @@ def lookup_map(df: DataFrame, key: str, value: str, value_type: str = "double")
     NULL keys are ignored. If a key repeats, the largest value wins, so the
     result does not depend on row order.
     """
-    rows = bounded_rows(
-        df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(value).alias("v")).orderBy(key)
-    )
-    if not rows:
+    rows = bounded_rows(df.where(F.col(key).isNotNull()).select(key, value))
+    best: dict = {}
+    for k, v in rows:
+        if k not in best or (v is not None and (best[k] is None or v > best[k])):
+            best[k] = v
+    if not best:
         return F.create_map().cast(f"map<string,{value_type}>")
-    keys = [r[0] for r in rows]
-    vals = [r[1] for r in rows]
+    keys = sorted(best)
+    vals = [best[k] for k in keys]
     return F.map_from_arrays(F.lit(keys), F.lit(vals).cast(f"array<{value_type}>"))
 
 

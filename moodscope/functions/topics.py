@@ -14,21 +14,34 @@ from moodscope.functions.sentiment import bounded_rows
 from moodscope.functions.text import word_tokens
 
 
-def topic_weight_map(weights: DataFrame, topics: tuple[str, ...]) -> Column:
-    """``token -> array<double>`` of weights in ``topics`` order (0 where absent).
+def weight_vectors(weights: DataFrame, topics: tuple[str, ...]) -> dict[str, list[float]]:
+    """``token -> [weight per topic]`` from a small (token, topic, weight) table.
 
-    Rows for topics outside ``topics`` are ignored; repeated (token, topic)
-    rows are copies, so one of them is used.
+    Rows for topics outside ``topics`` or with a NULL field are ignored; if a
+    (token, topic) pair repeats, the largest weight is used.
     """
     rows = bounded_rows(
-        weights.where(F.col("topic").isin(list(topics)))
-        .groupBy("token", "topic").agg(F.max("weight").alias("weight"))
-        .orderBy("token", "topic")
+        weights.where(F.col("topic").isin(list(topics)) & F.col("token").isNotNull() & F.col("weight").isNotNull())
+        .select("token", "topic", "weight")
     )
     index = {t: i for i, t in enumerate(topics)}
+    best: dict[tuple[str, str], float] = {}
+    for token, topic, weight in rows:
+        key = (token, topic)
+        best[key] = max(best.get(key, float(weight)), float(weight))
     vectors: dict[str, list[float]] = {}
-    for r in rows:
-        vectors.setdefault(r["token"], [0.0] * len(topics))[index[r["topic"]]] = float(r["weight"])
+    for (token, topic), weight in sorted(best.items()):
+        vectors.setdefault(token, [0.0] * len(topics))[index[topic]] = weight
+    return vectors
+
+
+def topic_weight_map(weights: DataFrame, topics: tuple[str, ...]) -> Column:
+    """``token -> array<double>`` of weights in ``topics`` order (0 where absent).
+
+    Rows for topics outside ``topics`` are ignored; repeated (token, topic)
+    rows are copies, so one of them is used.
+    """
+    vectors = weight_vectors(weights, topics)
     if not vectors:
         return F.create_map().cast("map<string,array<double>>")
     keys = sorted(vectors)

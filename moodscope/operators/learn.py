@@ -22,14 +22,16 @@ from moodscope.functions.topics import topic_scores
 # only the most telling tokens, barely shrinks their coefficients.
 PRIOR_SCALE = 10.0
 
-# Size of the hashed token space of the text features.
+# Size of the hashed token space of the text features. The topic model keeps
+# one coefficient per feature and topic, so it uses a smaller space.
 HASH_FEATURES = 1 << 18
+TOPIC_HASH_FEATURES = 1 << 14
 
 
-def _text_features(text: str) -> list:
+def _text_features(text: str, num_features: int = HASH_FEATURES) -> list:
     return [
         RegexTokenizer(inputCol=text, outputCol="_tokens", pattern="[a-z]+", gaps=False, toLowercase=True),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=HASH_FEATURES),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=num_features),
     ]
 
 
@@ -51,7 +53,7 @@ def with_prior_scores(df: DataFrame, text: str, weights: Column | None, n_topics
 
 
 def _topic_stages(text: str) -> list:
-    return _text_features(text) + [
+    return _text_features(text, TOPIC_HASH_FEATURES) + [
         IDF(inputCol="_tf", outputCol="_tfidf"),
         VectorAssembler(inputCols=["_prior", "_tfidf"], outputCol="_x"),
     ]
@@ -68,7 +70,7 @@ def train_topic_model(train: DataFrame, text: str, label: str, topics: tuple[str
         "_label", topic_label(label, topics)
     ).where(F.col("_label").isNotNull() & F.col(text).isNotNull())
     lr = LogisticRegression(featuresCol="_x", labelCol="_label", family="multinomial",
-                            maxIter=100, regParam=0.05, elasticNetParam=1.0, standardization=False)
+                            maxIter=50, regParam=0.05, elasticNetParam=1.0, standardization=False)
     return Pipeline(stages=_topic_stages(text) + [lr]).fit(data)
 
 

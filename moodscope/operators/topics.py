@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from moodscope.functions.sentiment import bounded_rows
-from moodscope.functions.topics import argmax_topic, topic_scores, topic_weight_map
+from moodscope.functions.topics import argmax_topic, topic_scores, topic_weight_map, weight_vectors
 from moodscope.schema import PROMPT_TOPICS, TOPICS
 
 # Template of the prompt-based classifier: the text, then a statement naming one topic.
@@ -125,15 +124,7 @@ class LinearTextModel:
 
     @classmethod
     def from_table(cls, weights: DataFrame, topics: tuple[str, ...] = TOPICS) -> "LinearTextModel":
-        rows = bounded_rows(
-            weights.where(F.col("topic").isin(list(topics)))
-            .groupBy("token", "topic").agg(F.max("weight").alias("weight"))
-        )
-        index = {t: i for i, t in enumerate(topics)}
-        vectors: dict[str, list[float]] = {}
-        for r in rows:
-            vectors.setdefault(r["token"], [0.0] * len(topics))[index[r["topic"]]] = float(r["weight"])
-        return cls(vectors, topics)
+        return cls(weight_vectors(weights, topics), topics)
 
     def __call__(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), len(self.topics)))
