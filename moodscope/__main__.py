@@ -50,7 +50,11 @@ def main() -> None:
     if args.list or not args.job:
         print("\n".join(sorted(available)))
         return
-    spark = SparkSession.builder.appName(f"moodscope-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"moodscope-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     available[args.job](spark, args.data_dir).show(args.rows, truncate=False)
 
 

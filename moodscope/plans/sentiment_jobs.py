@@ -392,3 +392,20 @@ WITH corpus AS (
 SELECT is_flagged, count(*) AS row_count, count(score) AS n, avg(score) AS mean, var_samp(score) AS variance
 FROM scored GROUP BY is_flagged
 """
+
+
+def context_welch_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's t-test of rule-based conversation sentiment, flagged against
+    unflagged English conversations (each corpus row counted once).
+
+    The joined text is scored with the capitals, degree-word, negation,
+    contrast and punctuation rules instead of the plain lexicon sum, which is
+    how the original study scored conversations.
+    """
+    df = spread(common.slim_corpus(spark, data_dir, text=True, english=True))
+    modifiers = read_table(spark, data_dir, "sentiment_modifiers")
+    scored = context_rules(df, "full_conversation_text", common.lexicon(spark, data_dir), modifiers)
+    flagged = scored.withColumn("_f", conversation_flag())
+    return cohorts.welch_test(flagged, SCORE, "_f").select(
+        "t", "dof", "p_value", F.col("n1").alias("n_flagged"), F.col("n0").alias("n_unflagged")
+    )

@@ -79,6 +79,7 @@ def test_three_valued_flags(spark):
     assert out[4].hate is False and out[5].hate is None
 
 
+# A made-up lexicon and modifier list, small enough to compute scores by hand.
 LEXICON = [("good", 2.0), ("bad", -2.0), ("best", 3.0)]
 MODIFIERS = [("very", "booster", 0.293), ("barely", "booster", -0.293),
              ("not", "negator", -0.74), ("but", "contrast", 1.5)]
