@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.functions import stats as S
-from moodscope.functions.flags import conversation_flag
+from moodscope.functions.flags import any_true, conversation_flag
 from moodscope.functions.sentiment import lexicon_score
-from moodscope.functions.text import utc_day
+from moodscope.functions.text import joined_text, utc_day
 from moodscope.operators import cohorts
 from moodscope.operators.corpus import character_count, filter_language, with_conversation_text
 from moodscope.operators.moderation import filter_category, moderation_flags, verdict_rows
@@ -409,3 +409,57 @@ def context_welch_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.welch_test(flagged, SCORE, "_f").select(
         "t", "dof", "p_value", F.col("n1").alias("n_flagged"), F.col("n0").alias("n_unflagged")
     )
+
+
+def client_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hashed client of the wide export (NULL its own group): English rows,
+    scored rows, mean conversation sentiment, the means of flagged and
+    unflagged conversations, and their gap (flagged minus unflagged).
+
+    Reads only the client, the message contents and the verdict flags; the
+    per-client aggregation is partial per partition, so a client holding a
+    large share of the rows does not gather them into one task.
+    """
+    wide = common.wide(spark, data_dir).where(F.col("language") == F.lit("English")).select(
+        "client_hash",
+        joined_text("conversation").alias("full_conversation_text"),
+        F.col("openai_moderation").getField("flagged").alias("_flags"),
+    )
+    scored = score_sentiment(spread(wide), "full_conversation_text", common.lexicon(spark, data_dir))
+    s, f = F.col(SCORE), any_true(F.col("_flags"))
+    out = scored.groupBy("client_hash").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(s).alias("n"),
+        F.avg(s).alias("mean_sentiment"),
+        F.avg(F.when(f == F.lit(True), s)).alias("mean_flagged"),
+        F.avg(F.when(f == F.lit(False), s)).alias("mean_unflagged"),
+    )
+    return out.withColumn("gap", F.col("mean_flagged") - F.col("mean_unflagged"))
+
+CLIENT_SENTIMENT_SQL = """
+WITH english AS (
+  SELECT client_hash,
+         coalesce(array_to_string(list_filter(list_transform(conversation, lambda m: m.content),
+                                              lambda c: c IS NOT NULL), ' '), '') AS txt,
+         list_transform(openai_moderation, lambda v: v.flagged) AS flags
+  FROM chat_wide WHERE language = 'English'
+), sums AS (
+  SELECT e.client_hash, e.txt, e.flags,
+         coalesce((SELECT sum(l.valence)
+                   FROM (SELECT unnest(regexp_extract_all(lower(e.txt), '[a-z]+')) AS tok) u
+                   JOIN sentiment_lexicon l ON l.token = u.tok), 0) AS s
+  FROM english e
+), scored AS (
+  SELECT client_hash,
+         CASE WHEN flags IS NULL THEN NULL
+              WHEN list_contains(flags, true) THEN true
+              WHEN len(list_filter(flags, lambda f: f IS NULL)) > 0 THEN NULL
+              ELSE false END AS f,
+         CASE WHEN txt = '' THEN NULL ELSE s / sqrt(s * s + 15) END AS score
+  FROM sums
+)
+SELECT client_hash, count(*) AS rows, count(score) AS n, avg(score) AS mean_sentiment,
+       avg(score) FILTER (WHERE f) AS mean_flagged, avg(score) FILTER (WHERE NOT f) AS mean_unflagged,
+       avg(score) FILTER (WHERE f) - avg(score) FILTER (WHERE NOT f) AS gap
+FROM scored GROUP BY client_hash
+"""

@@ -62,6 +62,8 @@ SCHEMAS = {
     sentiment_jobs.daily_sentiment_drift: "day:date,is_flagged:boolean,rows:bigint,n:bigint,mean_sentiment:double",
     sentiment_jobs.context_sentiment: "sample_id:bigint,sentiment_score:double",
     sentiment_jobs.context_welch_by_flag: "t:double,dof:double,p_value:double,n_flagged:bigint,n_unflagged:bigint",
+    sentiment_jobs.client_sentiment_profile: ("client_hash:string,rows:bigint,n:bigint,mean_sentiment:double,"
+                                              "mean_flagged:double,mean_unflagged:double,gap:double"),
     moderation_jobs.first_flagged_message: "conversation_id:string,first_index:int,role:string,flagged_verdicts:int",
     moderation_jobs.category_cooccurrence: "category_a:string,category_b:string,conversations:bigint",
     moderation_jobs.category_score_summary: ("category:string,verdicts:bigint,mean_score:double,max_score:double,"
