@@ -18,9 +18,9 @@ HOLDOUT_ID_SUFFIXES = ("e", "f")
 PROFILE_CLUSTERS = 6
 
 
-def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn to predict a message's own verdict flag from its text (TF-IDF +
-    logistic regression) and score the held-out conversations' messages.
+def _held_out_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out messages with their ``label`` (own verdict flag) and the
+    ``probability`` of a model trained on the other conversations.
 
     The examples are written once, so training iterations and scoring read a
     persisted table instead of re-deriving it from the exports.
@@ -33,8 +33,26 @@ def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = spark.read.parquet(path)
     held_out = F.substring(F.col("conversation_id"), -1, 1).isin(list(HOLDOUT_ID_SUFFIXES))
     model = train_binary_text_model(examples.where(~held_out), "content", "label")
-    scored = predict_probability(model, examples.where(held_out))
-    return scored.select("conversation_id", "message_index", "probability")
+    return predict_probability(model, examples.where(held_out))
+
+
+def train_toxicity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn to predict a message's own verdict flag from its text (TF-IDF +
+    logistic regression) and score the held-out conversations' messages."""
+    return _held_out_toxicity(spark, data_dir).select("conversation_id", "message_index", "probability")
+
+
+def message_toxicity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibration of the learned toxicity probability on held-out messages:
+    per tenth of the probability range, the messages, their mean probability
+    and the share whose own verdict is flagged."""
+    scored = _held_out_toxicity(spark, data_dir)
+    bucket = F.least(F.floor(F.col("probability") * 10), F.lit(9)) / 10
+    return scored.groupBy(bucket.alias("bucket")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("flagged_share"),
+    )
 
 
 def cluster_category_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,7 @@ SCHEMAS = {
     version_jobs.upsert_canon_into_wide: CORPUS + ",source:string",
     version_jobs.incremental_corpus_append: CORPUS,
     learn_jobs.train_toxicity_classifier: "conversation_id:string,message_index:int,probability:double",
+    learn_jobs.message_toxicity_calibration: "bucket:double,messages:bigint,mean_probability:double,flagged_share:double",
 }
 
 
