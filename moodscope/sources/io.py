@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -86,8 +87,10 @@ def materialize(df: DataFrame) -> DataFrame:
     read back from reliable storage instead of being recomputed, and a lost
     executor does not force the whole upstream plan to rerun.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/moodscope/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
