@@ -3,6 +3,8 @@ their log-odds, frequent tokens and message-length quantiles."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -80,21 +82,30 @@ def approx_heavy_hitter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are exact: a map-side partial count per partition, then one
     shuffle of distinct tokens.
     """
-    msgs = common.corpus(spark, data_dir).select(F.explode("conversation").alias("m"))
-    tokens = msgs.select(F.explode(word_tokens(F.col("m").getField("content"))).alias("token"))
+    msgs = spread(common.message_pairs(spark, data_dir))
+    tokens = msgs.select(F.explode(word_tokens(F.col("content"))).alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.select(F.sum("est_count")).scalar()
     return counts.where(F.col("est_count") >= total * F.lit(HEAVY_HITTER_SHARE))
 
 
 def approx_message_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median, 90th and 99th percentile of message length per raw role."""
-    msgs = common.corpus(spark, data_dir).select(F.explode("conversation").alias("m")).where(
-        F.col("m").isNotNull() & F.col("m").getField("content").isNotNull()
-    )
-    length = code_points(F.col("m").getField("content"))
-    q = F.percentile_approx(length, [0.5, 0.9, 0.99], 10000)
-    return msgs.groupBy(F.col("m").getField("role").alias("role")).agg(
+    """Approximate median, 90th and 99th percentile of message length per raw role.
+
+    Only message contents and roles are read; a NULL message has a NULL
+    content, so it drops out with the NULL contents.
+    """
+    parts = []
+    for df, _ in common.sources(spark, data_dir):
+        roles = F.col("conversation").getField("role")
+        pairs = F.transform(
+            F.col("conversation").getField("content"),
+            lambda c, i: F.struct(c.alias("content"), F.try_element_at(roles, i + 1).alias("role")),
+        )
+        parts.append(df.select(F.inline(pairs)))
+    msgs = reduce(DataFrame.unionByName, parts).where(F.col("content").isNotNull())
+    q = F.percentile_approx(code_points(F.col("content")), [0.5, 0.9, 0.99], 10000)
+    return msgs.groupBy("role").agg(
         F.count(F.lit(1)).alias("messages"), q.alias("q")
     ).select(
         "role", "messages",
