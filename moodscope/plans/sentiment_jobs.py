@@ -399,8 +399,8 @@ def context_welch_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     unflagged English conversations (each corpus row counted once).
 
     The joined text is scored with the capitals, degree-word, negation,
-    contrast and punctuation rules instead of the plain lexicon sum, which is
-    how the original study scored conversations.
+    contrast and punctuation rules instead of the plain lexicon sum, so the
+    test can be compared with the one on plain lexicon scores.
     """
     df = spread(common.slim_corpus(spark, data_dir, text=True, english=True))
     modifiers = read_table(spark, data_dir, "sentiment_modifiers")
