@@ -286,3 +286,13 @@ SELECT conversation_id,
          AS character_count
 FROM corpus
 """
+
+MESSAGE_COUNT_HISTOGRAM_SQL = """
+WITH corpus AS (
+  SELECT CAST(len(conversation) AS INTEGER) AS message_count, """ + _THREE_VALUED_FLAG + """ AS f FROM chat_wide
+  UNION ALL
+  SELECT CAST(len(conversation) AS INTEGER), """ + _THREE_VALUED_FLAG + """ FROM chat_canon
+)
+SELECT message_count, count(*) AS rows, count(*) FILTER (WHERE f) AS flagged_rows
+FROM corpus GROUP BY message_count
+"""

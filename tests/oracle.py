@@ -1,5 +1,6 @@
 """Compare a Spark result with DuckDB SQL over the same Parquet tables."""
 
+import datetime
 import math
 import os
 
@@ -23,6 +24,9 @@ def duckdb_rows(data_dir, sql):
 def _norm(v):
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        # DuckDB returns zone-aware UTC values; Spark returns naive ones in the session zone (UTC in tests).
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
