@@ -246,3 +246,28 @@ WITH counted AS (
 )
 SELECT * FROM counted WHERE NOT coalesce(message_count = verdict_count, false)
 """
+
+
+def _verdict_cells(table: str, source: str) -> str:
+    cats = ", ".join(f'v.categories."{c}"' for c in CATEGORIES)
+    return (f"SELECT '{source}' AS source, v.flagged AS f, [{cats}] AS cats "
+            f"FROM (SELECT unnest(openai_moderation) AS v FROM {table}) WHERE v IS NOT NULL")
+
+
+INCONSISTENT_FLAGS_SQL = f"""
+WITH cells AS (
+  {_verdict_cells("chat_wide", "chat_wide")}
+  UNION ALL
+  {_verdict_cells("chat_canon", "chat_canon")}
+), per AS (
+  SELECT source, f, len(list_filter(cats, lambda b: b)) > 0 AS any_cat FROM cells
+), sources AS (SELECT * FROM (VALUES ('chat_wide'), ('chat_canon')) t(source))
+SELECT s.source, 'flagged_no_category' AS kind, count(p.f) FILTER (WHERE p.f AND NOT p.any_cat) AS verdict_count
+FROM sources s LEFT JOIN per p ON p.source = s.source GROUP BY s.source
+UNION ALL
+SELECT s.source, 'category_not_flagged', count(p.f) FILTER (WHERE NOT p.f AND p.any_cat)
+FROM sources s LEFT JOIN per p ON p.source = s.source GROUP BY s.source
+UNION ALL
+SELECT s.source, 'flag_null', count(*) FILTER (WHERE p.source IS NOT NULL AND p.f IS NULL)
+FROM sources s LEFT JOIN per p ON p.source = s.source GROUP BY s.source
+"""
