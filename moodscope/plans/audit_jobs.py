@@ -271,3 +271,13 @@ UNION ALL
 SELECT s.source, 'flag_null', count(*) FILTER (WHERE p.source IS NOT NULL AND p.f IS NULL)
 FROM sources s LEFT JOIN per p ON p.source = s.source GROUP BY s.source
 """
+
+EXACT_DUPLICATES_SQL = """
+SELECT 'chat_wide' AS source, (SELECT count(*) FROM chat_wide) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM chat_wide)) AS distinct_rows,
+       (SELECT count(*) FROM chat_wide) - (SELECT count(*) FROM (SELECT DISTINCT * FROM chat_wide)) AS duplicate_rows
+UNION ALL
+SELECT 'chat_canon', (SELECT count(*) FROM chat_canon),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM chat_canon)),
+       (SELECT count(*) FROM chat_canon) - (SELECT count(*) FROM (SELECT DISTINCT * FROM chat_canon))
+"""
