@@ -30,9 +30,9 @@ from moodscope.sources.io import read_table
 # How a text is cut into pieces before encoding: contractions, words, numbers,
 # runs of other signs, and white space.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 300_000
 REMEMBERED_CHARS = 40
-REMEMBERED_PAIRS = 1_000_000
+REMEMBERED_PAIRS = 300_000
 
 
 def merge(data: str, ranks: dict[str, int], until: int = 1) -> list[str]:
@@ -47,7 +47,14 @@ def merge(data: str, ranks: dict[str, int], until: int = 1) -> list[str]:
     return parts
 
 
-class Codec(dict):
+@lru_cache(maxsize=2)
+def vocabulary(rank_file: bytes) -> dict[int, bytes]:
+    """Tokens by id, from lines of a base64 token and its rank."""
+    lines = (line.split() for line in rank_file.splitlines() if line.strip())
+    return {int(rank): base64.b64decode(token) for token, rank in lines}
+
+
+class Encoder(dict):
     """Token ids of pieces by lookup: pieces seen before are remembered, up to a
     bound, and others are encoded when they are looked up.
 
@@ -56,9 +63,7 @@ class Codec(dict):
 
     def __init__(self, rank_file: bytes):
         super().__init__()
-        lines = (line.split() for line in rank_file.splitlines() if line.strip())
-        self.tokens = {int(rank): base64.b64decode(token) for token, rank in lines}
-        self.ranks = {token.decode("latin-1"): rank for rank, token in self.tokens.items()}
+        self.ranks = {token.decode("latin-1"): rank for rank, token in vocabulary(rank_file).items()}
         self.longest = max(map(len, self.ranks))
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.pairs: dict[tuple[str, str], bool] = {}
@@ -151,13 +156,10 @@ class Codec(dict):
     def encode(self, text: str) -> list[int]:
         return list(chain.from_iterable(map(self.__getitem__, self.split(text))))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
 
-
-@lru_cache(maxsize=2)
-def codec(rank_file: bytes) -> Codec:
-    return Codec(rank_file)
+@lru_cache(maxsize=1)
+def encoder(rank_file: bytes) -> Encoder:
+    return Encoder(rank_file)
 
 
 def encode(text: Column, rank_file: bytes) -> Column:
@@ -168,7 +170,7 @@ def encode(text: Column, rank_file: bytes) -> Column:
     """
 
     def setup():
-        encode_text = codec(rank_file).encode
+        encode_text = encoder(rank_file).encode
 
         def run(texts: list) -> pa.Array:
             ids = [np.array(encode_text(text or ""), dtype=np.int32) for text in texts]
@@ -186,8 +188,9 @@ def decode(ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decoded(batch: pa.Array) -> pa.Array:
-        decode_ids = codec(rank_file).decode
-        return pa.array([decode_ids(row.values.tolist()) if row.is_valid else None for row in batch], pa.binary())
+        token = vocabulary(rank_file).__getitem__
+        rows = (row.values.to_numpy().tolist() if row.is_valid else None for row in batch)
+        return pa.array([None if row is None else b"".join(map(token, row)) for row in rows], pa.binary())
 
     return decoded(ids)
 
