@@ -25,7 +25,7 @@ def propagate(members: DataFrame, shards: int, room: int) -> DataFrame:
     """One round: move linked documents to the shard that holds most of their group.
 
     ``members`` has ``node, link, shard`` and other columns; ``link`` is NULL
-    for documents without links. If more want to enter a shard than it has
+    for documents that follow no group. If more want to enter a shard than it has
     room for, whole groups are admitted by the hash of their link. The
     smallest shard number wins among equals.
     """
@@ -50,8 +50,9 @@ def numbered(rows: DataFrame, group: str, order: str, buckets: int) -> DataFrame
     Rows are numbered within buckets, and a table of bucket sizes says where
     each bucket starts, so no task sorts a whole group.
     """
-    keyed = rows.withColumn("spot", F.xxhash64("node", "text_hash")).withColumn(
-        "bucket", F.pmod("spot", F.lit(buckets)))
+    # Members of a group follow each other, so that a cut splits one group at most.
+    spot = F.when(F.col("link").isNotNull(), F.xxhash64("link")).otherwise(F.xxhash64("node", "text_hash"))
+    keyed = rows.withColumn("spot", spot).withColumn("bucket", F.pmod("spot", F.lit(buckets)))
     sizes = keyed.groupBy(group, order, "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy(group).orderBy(order, "bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select(group, order, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
@@ -64,12 +65,11 @@ def even_out(rows: DataFrame, shards: int, total: int) -> DataFrame:
     """Give every shard its even share of rows, ``slot`` numbering them from 0.
 
     Rows whose slot lies beyond their shard's share fill the free slots of the
-    other shards in order. Linked rows have the first slots and stay.
+    other shards in order. ``leave`` says who has to go first: higher numbers do.
     """
     share = {i: total // shards + (i < total % shards) for i in range(shards)}
     buckets = max(1, total // (shards * BUCKET_ROWS))
-    rows = rows.withColumn("single", F.col("link").isNull().cast("int"))
-    rows = materialize(numbered(rows, "shard", "single", buckets))
+    rows = materialize(numbered(rows, "shard", "leave", buckets))
     have = {row.shard: row.n for row in rows.groupBy("shard").agg(F.count("*").alias("n")).collect()}
     out = filled = 0
     surplus, free = [], []
@@ -100,7 +100,7 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     Documents with equal texts are linked. Row counts of the shards differ by
     one at most; slots number a shard's rows from 0 without gaps. ``size`` is
     the text's UTF-8 bytes plus 8. Groups stay together as far as shards have
-    room; one that is larger than a shard fills several. NULL texts count as
+    room; one that is larger than a shard is dealt to as few as can hold it. NULL texts count as
     empty and are linked to each other. Repeated rows and rows with a NULL id
     are placed like any other; further columns are ignored.
     """
@@ -114,8 +114,17 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     total = rows.count()
     same = ["text_hash", "text_crc32", "size"]
     groups = rows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1")
-    members = rows.join(groups.select(*same, F.xxhash64(*same).alias("link")), same, "left")
-    members = members.withColumn("shard", F.pmod(F.xxhash64("node", "text_hash"), F.lit(shards)).cast("int"))
+    share = max(1, total // shards)
+    members = rows.join(groups.select(*same, "n", F.xxhash64(*same).alias("link")), same, "left")
+    own = F.pmod(F.xxhash64("node", "text_hash"), F.lit(shards))
+    wide = F.col("n") > share
+    spread = F.pmod(F.pmod("link", F.lit(shards)) + F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / share)), F.lit(shards))
+    members = members.select(
+        "node", *same,
+        F.when(~wide, F.col("link")).alias("link"),
+        F.when(wide, spread).otherwise(own).cast("int").alias("shard"),
+        F.when(wide, 1).when(F.col("link").isNull(), 2).otherwise(0).alias("leave"),
+    )
     for _ in range(rounds):
         members = materialize(propagate(members, shards, total // shards))
     return even_out(members, shards, total).withColumnRenamed("node", "doc_id")
