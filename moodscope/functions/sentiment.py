@@ -1,18 +1,20 @@
-"""Lexicon lookups as JVM map literals, and the lexicon sentiment expression.
+"""Lexicon sentiment of texts, and lookups in small tables.
 
-A sentiment lexicon is a small, fixed table (tens to a few thousand words), so
-it is shipped to every task inside the plan as a map literal instead of being
-joined against an exploded token stream. That keeps scoring a per-row
-expression: no shuffle, no row key and no Python worker. The size is checked
-before the table is brought to the driver.
+A lexicon is a table of bounded size, so it is shipped to every task instead of
+being joined against an exploded token stream: scoring needs no shuffle and no
+row key. The size is checked before the table is brought to the driver.
 """
 
+import math
+import re
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import word_tokens
 
-# Largest lookup table that is inlined into a plan.
+# Default for the largest lookup table that is brought to the driver.
 MAX_LOOKUP_ENTRIES = 100_000
 
 # Normalisation constant of the compound score s / sqrt(s^2 + alpha).
@@ -50,19 +52,50 @@ def normalize(s: Column, alpha: float = NORMALIZATION_ALPHA) -> Column:
     return s / F.sqrt(s * s + F.lit(alpha))
 
 
-def valence_sum(tokens: Column, lexicon: Column) -> Column:
-    """Sum of the valences of an array of tokens; unknown tokens add 0."""
-    return F.aggregate(
-        tokens, F.lit(0.0), lambda acc, t: acc + F.coalesce(F.try_element_at(lexicon, t), F.lit(0.0))
-    )
+def lexicon_values(lexicon: DataFrame, token: str = "token", valence: str = "valence",
+                   max_rows: int = MAX_LOOKUP_ENTRIES) -> dict[str, float]:
+    """The lexicon as a dictionary. NULL tokens and valences are ignored; if a
+    token repeats, its largest valence counts."""
+    values: dict[str, float] = {}
+    for key, value in bounded_rows(lexicon.select(token, valence).dropna(), max_rows):
+        values[key] = max(value, values.get(key, value))
+    return values
+
+
+_find_tokens = re.compile("[a-z]+").findall
 
 
-def lexicon_score(text: Column, lexicon: Column) -> Column:
+def _score(text: str | None, values: dict[str, float]) -> float | None:
+    if not text:
+        return None
+    # Rounded, so that equal valences in another order tie and opposite ones cancel.
+    total = round(math.fsum(values[token] for token in _find_tokens(text) if token in values), 9)
+    return total / math.sqrt(total * total + NORMALIZATION_ALPHA)
+
+
+def lexicon_score(text: Column, values: dict[str, float]) -> Column:
     """Lexicon sentiment of a text column.
 
-    Tokens are maximal a-z runs of the lower-cased text; the valences are
+    Tokens are maximal a-z runs of the lower-cased text; their valences are
     summed and normalised. NULL or '' text gives NULL; a text with no lexicon
-    word gives 0.0.
+    word gives 0.0. Texts are scored in Arrow batches with a hash lookup per
+    token, so the cost does not grow with the lexicon. The function counts as
+    non-deterministic, so that filters on the score do not compute it again.
     """
-    s = valence_sum(word_tokens(text), lexicon)
-    return F.when(text.isNull() | (text == F.lit("")), F.lit(None).cast("double")).otherwise(normalize(s))
+
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array([_score(text, values) for text in texts.to_pylist()], pa.float64())
+
+    return scored.asNondeterministic()(F.lower(text))
+
+
+def lexicon_scores(texts: Column, values: dict[str, float]) -> Column:
+    """Lexicon sentiment of every text in an array column."""
+
+    @F.arrow_udf("array<double>")
+    def scored(rows: pa.Array) -> pa.Array:
+        lists = (None if row is None else [_score(text, values) for text in row] for row in rows.to_pylist())
+        return pa.array(list(lists), pa.list_(pa.float64()))
+
+    return scored.asNondeterministic()(F.transform(texts, lambda text: F.lower(text)))

@@ -8,19 +8,14 @@ persisted training table), and prediction is a per-row transform.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, RegexTokenizer, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import strip_space
-from moodscope.functions.topics import topic_scores
-
-# The prior scores are scaled up so that the sparsity penalty, which keeps
-# only the most telling tokens, barely shrinks their coefficients.
-PRIOR_SCALE = 10.0
 
 # Size of the hashed token space of the text features. The topic model keeps
 # one coefficient per feature and topic, so it uses a smaller space.
@@ -42,44 +37,21 @@ def topic_label(label: str, topics: tuple[str, ...]):
     return F.when(pos > 0, (pos - 1).cast("double"))
 
 
-def with_prior_scores(df: DataFrame, text: str, weights: Column | None, n_topics: int) -> DataFrame:
-    """Add ``_prior``: the per-topic token-weight sums of a text as a vector
-    (zeros without a weight table)."""
-    if weights is None:
-        scores = F.array_repeat(F.lit(0.0), n_topics)
-    else:
-        scores = F.transform(topic_scores(F.col(text), weights, n_topics), lambda x: x * F.lit(PRIOR_SCALE))
-    return df.withColumn("_prior", array_to_vector(scores))
-
-
-def _topic_stages(text: str) -> list:
-    return _text_features(text, TOPIC_HASH_FEATURES) + [
-        IDF(inputCol="_tf", outputCol="_tfidf"),
-        VectorAssembler(inputCols=["_prior", "_tfidf"], outputCol="_x"),
-    ]
-
-
-def train_topic_model(train: DataFrame, text: str, label: str, topics: tuple[str, ...],
-                      weights: Column | None = None):
-    """Fit a multinomial logistic regression topic model on rows with a usable label.
+def train_topic_model(train: DataFrame, text: str, label: str, topics: tuple[str, ...]):
+    """Fit complement naive Bayes on the a-z tokens of texts with a usable label.
 
-    Features are TF-IDF of the text's a-z tokens plus, when a token-weight
-    table is given, the text's per-topic weight sums as prior evidence.
-    """
-    data = with_prior_scores(train, text, weights, len(topics)).withColumn(
-        "_label", topic_label(label, topics)
-    ).where(F.col("_label").isNotNull() & F.col(text).isNotNull())
-    lr = LogisticRegression(featuresCol="_x", labelCol="_label", family="multinomial",
-                            maxIter=50, regParam=0.05, elasticNetParam=1.0, standardization=False)
-    return Pipeline(stages=_topic_stages(text) + [lr]).fit(data)
+    It needs few examples per topic and one pass over the counts."""
+    data = train.withColumn("_label", topic_label(label, topics)).where(
+        F.col("_label").isNotNull() & F.col(text).isNotNull()
+    )
+    bayes = NaiveBayes(featuresCol="_tf", labelCol="_label", modelType="complement")
+    return Pipeline(stages=[*_text_features(text, TOPIC_HASH_FEATURES), bayes]).fit(data)
 
 
-def predict_topics(model, df: DataFrame, text: str, topics: tuple[str, ...],
-                   weights: Column | None = None) -> DataFrame:
-    """Add ``predicted_topic`` from a fitted topic model."""
+def predict_topics(model, df: DataFrame, text: str, topics: tuple[str, ...]) -> DataFrame:
+    """Add ``predicted_topic`` from a fitted topic model; NULL text counts as empty."""
     names = F.array(*[F.lit(t) for t in topics])
-    filled = with_prior_scores(df.withColumn(text, F.coalesce(F.col(text), F.lit(""))), text, weights, len(topics))
-    out = model.transform(filled)
+    out = model.transform(df.withColumn(text, F.coalesce(F.col(text), F.lit(""))))
     return out.withColumn("predicted_topic", F.element_at(names, F.col("prediction").cast("int") + 1))
 
 

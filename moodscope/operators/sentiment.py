@@ -2,9 +2,8 @@
 per message, and the context-aware (capitals, degree words, negation,
 contrast, punctuation) variant.
 
-Scoring is a per-row JVM expression over a map literal built from the lexicon
-table (see ``moodscope.functions.sentiment``), so it needs no shuffle and no
-Python worker, and each text is scored where it is read.
+Each text is scored where it is read, without a shuffle (see
+``moodscope.functions.sentiment``).
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodscope.functions.sentiment import bounded_rows, lexicon_score, lookup_map, normalize
+from moodscope.functions.sentiment import bounded_rows, lexicon_score, lexicon_values, lookup_map, normalize
 from moodscope.operators.corpus import explode_messages, filter_language, with_conversation_text
 
 
@@ -27,7 +26,7 @@ def lexicon_column(lexicon: DataFrame, token: str = "token", valence: str = "val
 
 def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
     """Add the lexicon sentiment of column ``text`` as ``out`` (double in [-1, 1])."""
-    return df.withColumn(out, lexicon_score(F.col(text), lexicon_column(lexicon)))
+    return df.withColumn(out, lexicon_score(F.col(text), lexicon_values(lexicon)))
 
 
 def conversation_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | None = "English") -> DataFrame:
@@ -51,7 +50,7 @@ def message_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | Non
     rows = explode_messages(df)
     return rows.withColumn(
         "sentiment_score",
-        lexicon_score(F.col("conversation").getField("content"), lexicon_column(lexicon)),
+        lexicon_score(F.col("conversation").getField("content"), lexicon_values(lexicon)),
     )
 
 

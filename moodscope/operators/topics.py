@@ -3,9 +3,8 @@ and classifiers backed by a user-supplied model, scored in Arrow batches.
 
 A model is any picklable callable ``model(texts: list[str]) -> array (n, k)``
 of logits. It is shipped to each Python worker once and called on whole
-batches, never per row. ``OnnxTextClassifier`` wraps an exported ONNX
-sequence classifier and its tokenizer; ``LinearTextModel`` turns a
-(token, topic, weight) table into such a model.
+batches, never per row. ``LinearTextModel`` turns a (token, topic, weight)
+table into such a model.
 """
 
 from __future__ import annotations
@@ -101,7 +100,10 @@ def classify_by_prompts(df: DataFrame, text: str, scorer: Callable, topics: tupl
             out: list = [None] * len(values)
             flat = [str(p) for i in keep for p in values[i]]
             if flat:
-                probs = _softmax(_batched(scorer, flat, batch_size))[:, 1]
+                logits = _batched(scorer, flat, batch_size)
+                if logits.shape[1] != 2:
+                    raise ValueError(f"a prompt scorer has two outputs per prompt, not {logits.shape[1]}")
+                probs = _softmax(logits)[:, 1]
                 for j, i in enumerate(keep):
                     out[i] = probs[j * n:(j + 1) * n].tolist()
             yield pd.Series(out, dtype=object)
@@ -153,42 +155,3 @@ class LinearPromptScorer:
         logits = self.model(texts)
         pos = np.array([logits[i, c] if c >= 0 else 0.0 for i, c in enumerate(cols)])
         return np.stack([np.zeros_like(pos), pos], axis=1)
-
-
-class OnnxTextClassifier:
-    """An exported ONNX sequence classifier with a ``tokenizers`` tokenizer.
-
-    The session is created lazily in each worker process, so only the two
-    file paths travel with the task. Paths must be readable by every worker.
-    """
-
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 512):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.max_length = max_length
-        self._session = None
-        self._tokenizer = None
-
-    def __getstate__(self):
-        return {"model_path": self.model_path, "tokenizer_path": self.tokenizer_path,
-                "max_length": self.max_length, "_session": None, "_tokenizer": None}
-
-    def _load(self):
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        self._tokenizer.enable_truncation(self.max_length)
-        self._tokenizer.enable_padding()
-        self._session = onnxruntime.InferenceSession(self.model_path)
-
-    def __call__(self, texts: list[str]) -> np.ndarray:
-        if self._session is None:
-            self._load()
-        enc = self._tokenizer.encode_batch(texts)
-        feeds = {
-            "input_ids": np.array([e.ids for e in enc], dtype=np.int64),
-            "attention_mask": np.array([e.attention_mask for e in enc], dtype=np.int64),
-        }
-        names = {i.name for i in self._session.get_inputs()}
-        return self._session.run(None, {k: v for k, v in feeds.items() if k in names})[0]

@@ -119,19 +119,21 @@ def _moderation_key(verdicts: Column) -> Column:
 
 
 def fingerprint(value: Column) -> Column:
-    """128-bit fingerprint (two independent 64-bit hashes) of any non-map value.
+    """SHA-256 of a struct written out as JSON.
 
-    Comparing fingerprints instead of whole nested rows keeps shuffles to a
-    few bytes per row; NULLs hash alike, so they compare equal.
+    Comparing fingerprints instead of whole nested rows keeps shuffles to a few
+    bytes per row. Unlike a hash of the values alone, the JSON shows where NULLs
+    stand and where arrays begin and end, so only equal values look equal.
     """
-    return F.struct(F.xxhash64(value).alias("h1"), F.xxhash64(F.lit("moodscope"), value).alias("h2"))
+    exact = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(value, exact), 256)
 
 
 def duplicate_conversation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids occurring in two or more rows across both exports, with distinct versions.
 
     A version is the (messages, verdicts) pair narrowed to the canonical
-    fields; versions are compared by fingerprint, so only ids and 16-byte
+    fields; versions are compared by fingerprint, so only ids and
     fingerprints are shuffled.
     """
     parts = [
@@ -157,8 +159,8 @@ def duplicate_conversation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and surplus copies per export.
 
-    Rows are compared through a 128-bit fingerprint of every column, so the
-    distinct count shuffles 16 bytes per row instead of whole rows.
+    Rows are compared through a fingerprint of every column, so the distinct
+    count does not shuffle whole rows.
     """
     parts = []
     for name, df in _raw_sources(spark, data_dir):

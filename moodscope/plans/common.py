@@ -17,7 +17,7 @@ from moodscope.functions.text import joined_text
 from moodscope.operators.corpus import filter_language, merge_corpora, slim_moderation
 from moodscope.operators.sentiment import conversation_sentiment, message_sentiment, score_sentiment
 from moodscope.schema import CANON_ID, WIDE_ID
-from moodscope.sources.io import read_table, spread
+from moodscope.sources.io import read_table
 
 WIDE = "chat_wide"
 CANON = "chat_canon"
@@ -101,17 +101,17 @@ def message_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slim_scored(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = (), categories: bool = False) -> DataFrame:
     """English corpus rows with their sentiment_score and flags, read narrowly."""
-    df = spread(slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True))
+    df = slim_corpus(spark, data_dir, keep, text=True, categories=categories, english=True)
     return score_sentiment(df, "full_conversation_text", lexicon(spark, data_dir))
 
 
 def scored_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """English corpus rows with ``full_conversation_text`` and ``sentiment_score``."""
-    english = spread(filter_language(corpus(spark, data_dir)))
+    english = filter_language(corpus(spark, data_dir))
     return conversation_sentiment(english, lexicon(spark, data_dir), language=None)
 
 
 def scored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per message of English corpus rows, with ``message_index`` and score."""
-    english = spread(filter_language(corpus(spark, data_dir)))
+    english = filter_language(corpus(spark, data_dir))
     return message_sentiment(english, lexicon(spark, data_dir), language=None)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from moodscope.functions.text import code_points, word_tokens
 from moodscope.operators.sentiment import lexicon_column
 from moodscope.plans import common
-from moodscope.sources.io import spread
 
 # A token is reported as frequent when it makes up at least this share of all tokens.
 HEAVY_HITTER_SHARE = 0.005
@@ -25,7 +24,7 @@ def lexicon_tokens(tokens: Column, lexicon: Column) -> Column:
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of word tokens found in the lexicon, per raw language label."""
     lex = lexicon_column(common.lexicon(spark, data_dir))
-    df = spread(common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False)).select(
+    df = common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False).select(
         "language", word_tokens(F.col("full_conversation_text")).alias("_t")
     )
     out = df.groupBy("language").agg(
@@ -37,7 +36,7 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _flagged_lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon_column(common.lexicon(spark, data_dir))
-    msgs = spread(common.message_pairs(spark, data_dir).where(F.col("flagged").isNotNull()))
+    msgs = common.message_pairs(spark, data_dir).where(F.col("flagged").isNotNull())
     return msgs.select(
         "flagged", F.explode(lexicon_tokens(word_tokens(F.col("content")), lex)).alias("token")
     )
@@ -82,7 +81,7 @@ def approx_heavy_hitter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     Counts are exact: a map-side partial count per partition, then one
     shuffle of distinct tokens.
     """
-    msgs = spread(common.message_pairs(spark, data_dir))
+    msgs = common.message_pairs(spark, data_dir)
     tokens = msgs.select(F.explode(word_tokens(F.col("content"))).alias("token"))
     counts = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("est_count"))
     total = counts.select(F.sum("est_count")).scalar()

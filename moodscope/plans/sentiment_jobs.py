@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from moodscope.functions import stats as S
 from moodscope.functions.flags import any_true, conversation_flag
-from moodscope.functions.sentiment import lexicon_score
+from moodscope.functions.sentiment import lexicon_scores, lexicon_values
 from moodscope.functions.text import joined_text, utc_day
 from moodscope.operators import cohorts
 from moodscope.operators.corpus import character_count, filter_language, with_conversation_text
@@ -17,13 +17,12 @@ from moodscope.operators.moderation import filter_category, moderation_flags, ve
 from moodscope.operators.sentiment import context_sentiment as context_rules
 from moodscope.operators.sentiment import (
     conversation_sentiment,
-    lexicon_column,
     message_sentiment,
     score_sentiment,
 )
 from moodscope.plans import common
 from moodscope.schema import CATEGORIES, CORPUS_COLUMNS, column_name
-from moodscope.sources.io import output_dir, read_table, spread, write_corpus, write_report
+from moodscope.sources.io import output_dir, read_table, write_corpus, write_report
 
 SCORE = "sentiment_score"
 
@@ -142,7 +141,7 @@ def toxicity_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = corpus.agg(F.coalesce(F.sum(character_count()), F.lit(0)).cast("bigint").alias("total_characters"))
     tokens = tokens.withColumn("estimated_tokens", F.col("total_characters") / F.lit(4.0))
     write_corpus(tokens, output_dir(spark, data_dir, "study/token_estimate"))
-    english = spread(filter_language(corpus))
+    english = filter_language(corpus)
     scored = _persisted(spark, conversation_sentiment(english, lex, language=None), data_dir,
                         "study/scored_conversations")
     write_corpus(message_sentiment(english, lex, language=None), output_dir(spark, data_dir, "study/scored_messages"))
@@ -243,13 +242,12 @@ def sentiment_histogram_by_flag(spark: SparkSession, data_dir: str) -> DataFrame
 def conversation_vs_message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of each conversation's whole-text score with its mean message score.
 
-    The message scores are computed per row with the same lexicon expression,
-    inside the row, so no join back to the conversation is needed.
+    The message scores are computed with the same lexicon, inside the row, so no join back to the conversation is needed.
     """
     scored = common.scored_conversations(spark, data_dir)
-    lex = lexicon_column(common.lexicon(spark, data_dir))
-    msg_scores = F.transform(F.col("conversation"), lambda m: lexicon_score(m.getField("content"), lex))
-    valid = F.filter(msg_scores, lambda x: x.isNotNull())
+    values = lexicon_values(common.lexicon(spark, data_dir))
+    scored = scored.withColumn("_scores", lexicon_scores(F.col("conversation").getField("content"), values))
+    valid = F.filter("_scores", lambda x: x.isNotNull())
     mean = F.when(
         F.size(valid) > 0,
         F.aggregate(valid, F.lit(0.0), lambda a, x: a + x) / F.size(valid),
@@ -402,7 +400,7 @@ def context_welch_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     contrast and punctuation rules instead of the plain lexicon sum, so the
     test can be compared with the one on plain lexicon scores.
     """
-    df = spread(common.slim_corpus(spark, data_dir, text=True, english=True))
+    df = common.slim_corpus(spark, data_dir, text=True, english=True)
     modifiers = read_table(spark, data_dir, "sentiment_modifiers")
     scored = context_rules(df, "full_conversation_text", common.lexicon(spark, data_dir), modifiers)
     flagged = scored.withColumn("_f", conversation_flag())
@@ -425,7 +423,7 @@ def client_sentiment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         joined_text("conversation").alias("full_conversation_text"),
         F.col("openai_moderation").getField("flagged").alias("_flags"),
     )
-    scored = score_sentiment(spread(wide), "full_conversation_text", common.lexicon(spark, data_dir))
+    scored = score_sentiment(wide, "full_conversation_text", common.lexicon(spark, data_dir))
     s, f = F.col(SCORE), any_true(F.col("_flags"))
     out = scored.groupBy("client_hash").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.flags import conversation_flag
 from moodscope.functions.text import strip_space
-from moodscope.functions.topics import topic_weight_map
 from moodscope.operators.learn import predict_topics, topic_label, train_topic_model
 from moodscope.operators.topics import (
     LinearPromptScorer,
@@ -19,7 +18,7 @@ from moodscope.operators.topics import (
 )
 from moodscope.plans import common
 from moodscope.schema import PROMPT_TOPICS, TOPICS
-from moodscope.sources.io import read_table, spread
+from moodscope.sources.io import read_table
 
 # Labelled samples whose id is a multiple of this are held out for evaluation.
 HOLDOUT_MODULUS = 5
@@ -63,7 +62,7 @@ def topic_sentiment_cross(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and flag counts of all corpus conversations per predicted topic."""
-    df = spread(common.slim_corpus(spark, data_dir, text=True)).select(
+    df = common.slim_corpus(spark, data_dir, text=True).select(
         F.col("full_conversation_text").alias("_text"), conversation_flag().alias("_f")
     )
     df = classify_linear(df, "_text", _weights(spark, data_dir))
@@ -78,23 +77,20 @@ def train_topic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a topic classifier on the labelled samples and predict the held-out
     ones (sample_id divisible by 5).
 
-    Logistic regression over TF-IDF features and the token-weight table's
-    per-topic sums; labels are matched to the ten topics after trimming and
+    Complement naive Bayes over the texts' own tokens; labels are matched to the ten topics after trimming and
     case folding, and unusable labels are not trained on.
     """
     s = _samples(spark, data_dir)
-    wmap = topic_weight_map(_weights(spark, data_dir), TOPICS)
     held_out = (F.col("sample_id") % HOLDOUT_MODULUS) == 0
-    model = train_topic_model(s.where(~held_out), "text", "actual_topic", TOPICS, wmap)
-    return predict_topics(model, s.where(held_out), "text", TOPICS, wmap).select("sample_id", "predicted_topic")
+    model = train_topic_model(s.where(~held_out), "text", "actual_topic", TOPICS)
+    return predict_topics(model, s.where(held_out), "text", TOPICS).select("sample_id", "predicted_topic")
 
 
 def classify_topics_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic of each labelled text from a ten-output model, scored in Arrow batches.
 
     The model here is the linear token-weight model built from the weight
-    table; any callable returning ten logits per text (such as an
-    ``OnnxTextClassifier``) can take its place.
+    table; any callable returning ten logits per text can take its place.
     """
     model = LinearTextModel.from_table(_weights(spark, data_dir), TOPICS)
     out = classify_topics(_samples(spark, data_dir), "text", model, TOPICS)

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_corpus(spark: SparkSession, paths) -> DataFrame:
@@ -64,20 +65,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores before CPU-heavy per-row work, when the scan
-    yields fewer partitions than the cluster has task slots (a few large row
-    groups). Large inputs already have many partitions and are left as they
-    are, so no shuffle is added at scale."""
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) keep the plan as it is.
-        return df
-    if partitions < slots:
-        return df.repartition(slots)
-    return df
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, in any file system that Spark can reach."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def content_key(df: DataFrame) -> str:
+    """Identity of the files behind a table: it changes when a file is added,
+    removed or replaced. Only file metadata is read."""
+    names = ("file_path", "file_size", "file_modification_time")
+    files = df.select(*[F.col(f"_metadata.{name}").alias(name) for name in names]).distinct()
+    row = files.agg(F.count("*"), F.sum(F.xxhash64(*names).cast("decimal(20,0)"))).first()
+    return hashlib.sha1(repr(tuple(map(str, row))).encode()).hexdigest()[:12]
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -99,5 +99,6 @@ def output_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     It lies under the checkpoint root and is keyed by the input folder, so
     reruns over the same input replace the same outputs.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.rstrip("/").encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/moodscope/{key}/{job}"

@@ -45,7 +45,7 @@ def test_text_jobs_read_only_contents(spark, sf001, capsys):
         assert "openai_moderation" not in line and "role" not in line
 
 
-@pytest.mark.parametrize("job", [sentiment_jobs.welch_test_verdicts, sentiment_jobs.verdict_flag_moments,
+@pytest.mark.parametrize("job", [corpus_jobs.flag_rate_by_model, corpus_jobs.estimate_corpus_tokens,
                                  corpus_jobs.conversation_flags])
 def test_native_jobs_run_no_python(spark, sf001, capsys, job):
     plan = _plan(job(spark, sf001), capsys)
@@ -53,6 +53,12 @@ def test_native_jobs_run_no_python(spark, sf001, capsys, job):
         assert node not in plan
 
 
+def test_texts_are_scored_once(spark, sf001, capsys):
+    plan = _plan(sentiment_jobs.sentiment_histogram_by_flag(spark, sf001), capsys)
+    nodes = [line for line in plan.splitlines() if line.startswith("(") and ") ArrowEvalPython" in line]
+    assert len(nodes) == 1
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf001):
     scored = common.slim_scored(spark, sf001).select("sentiment_score", "openai_moderation")
     base = sentiment_jobs._verdict_welch(scored).first()
