@@ -21,27 +21,25 @@ ROUNDS = 3
 BUCKET_ROWS = 50_000
 
 
-def propagate(members: DataFrame, shards: int, room: int) -> DataFrame:
+def propagate(linked: DataFrame, room: int) -> DataFrame:
     """One round: move linked documents to the shard that holds most of their group.
 
-    ``members`` has ``node, link, shard`` and other columns; ``link`` is NULL
-    for documents that follow no group. If more want to enter a shard than it has
-    room for, whole groups are admitted by the hash of their link. The
-    smallest shard number wins among equals.
+    ``linked`` has ``link, shard`` and other columns. If more want to enter a shard than it has
+    room for, whole groups are admitted by the hash of their link. Among
+    equal shards a hash decides, so that no shard is called to more than others.
     """
-    linked = members.where("link is not null")
     counts = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
     best = counts.groupBy("link").agg(
-        F.max(F.struct("n", (-F.col("shard")).alias("rank"))).alias("best"), F.sum("n").alias("size")
+        F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"), F.sum("n").alias("size")
     )
-    calls = best.select("link", (-F.col("best.rank")).alias("target"), F.col("best.n").alias("there"), "size")
+    calls = best.select("link", F.col("best.shard").alias("target"), F.col("best.n").alias("there"), "size")
     entering = calls.groupBy("target").agg(F.sum("there").alias("stay"), F.sum(F.col("size") - F.col("there")).alias("enter"))
     admitted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(F.lit(room) - F.col("stay"), F.col("enter"))))
     quotas = entering.select("target", F.coalesce(admitted, F.lit(1.0)).alias("share"))
-    chance = F.pmod(F.xxhash64("link", F.lit("admit")), F.lit(1_000_000)) / 1_000_000
+    chance = F.pmod(F.xxhash64("link", "target"), F.lit(1_000_000)) / 1_000_000
     moves = calls.join(F.broadcast(quotas), "target").where(chance < F.col("share")).select("link", "target")
-    moved = members.join(moves, "link", "left").withColumn("shard", F.coalesce("target", "shard"))
-    return moved.select(*members.columns)
+    moved = linked.join(moves, "link", "left").withColumn("shard", F.coalesce("target", "shard"))
+    return moved.select(*linked.columns)
 
 
 def numbered(rows: DataFrame, group: str, order: str, buckets: int) -> DataFrame:
@@ -125,8 +123,11 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
         F.when(wide, spread).otherwise(own).cast("int").alias("shard"),
         F.when(wide, 1).when(F.col("link").isNull(), 2).otherwise(0).alias("leave"),
     )
+    # Documents without a group take no part: their missing links would all meet in one task.
+    linked = materialize(members.where("link is not null"))
     for _ in range(rounds):
-        members = materialize(propagate(members, shards, total // shards))
+        linked = materialize(propagate(linked, total // shards))
+    members = linked.unionByName(members.where("link is null"))
     return even_out(members, shards, total).withColumnRenamed("node", "doc_id")
 
 
