@@ -165,12 +165,12 @@ def learn_words(sample: DataFrame, model: np.ndarray) -> dict[str, float]:
 
         return run
 
-    totals = sample.agg(F.count("*").alias("all"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic"))
+    total, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     parts = sample.select("label", F.explode(text_function(setup, "array<string>")("text")).alias("part"))
     counts = parts.groupBy("part").agg(F.sum("label").alias("t"), F.sum(1 - F.col("label")).alias("c"))
-    rate = F.log((F.col("t") + 0.5) / (F.col("toxic") + 1)) - F.log((F.col("c") + 0.5) / (F.col("all") - F.col("toxic") + 1))
+    rate = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (total - toxic + 1))
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
-    odds = counts.where(F.col("t") >= MIN_TOXIC_DOCUMENTS).crossJoin(F.broadcast(totals)).select("part", (rate - 1.6 * error).alias("odds"))
+    odds = counts.where(F.col("t") >= MIN_TOXIC_DOCUMENTS).select("part", (rate - 1.6 * error).alias("odds"))
     rows = odds.where("odds > 0").orderBy(F.desc("odds"), "part").limit(MAX_FEATURES).collect()
     return {row.part: row.odds for row in rows}
 
