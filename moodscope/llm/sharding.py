@@ -42,20 +42,29 @@ def propagate(linked: DataFrame, room: int) -> DataFrame:
     return moved.select(*linked.columns)
 
 
-def numbered(rows: DataFrame, group: str, order: str, buckets: int) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: str, buckets: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``slot``: gapless numbers from 0 within ``group``, by ``order`` and then by hash.
 
     Rows are numbered within buckets, and a table of bucket sizes says where
-    each bucket starts, so no task sorts a whole group.
+    each bucket starts, so no task sorts a whole group. Members of a link follow
+    each other, so that a cut splits one link at most. A link with more than
+    ``bucket_rows`` members (``members`` says how many) has buckets of its own.
     """
-    # Members of a group follow each other, so that a cut splits one group at most.
     spot = F.when(F.col("link").isNotNull(), F.xxhash64("link")).otherwise(F.xxhash64("node", "text_hash"))
-    keyed = rows.withColumn("spot", spot).withColumn("bucket", F.pmod("spot", F.lit(buckets)))
-    sizes = keyed.groupBy(group, order, "bucket").agg(F.count("*").alias("n"))
-    before = Window.partitionBy(group).orderBy(order, "bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(group, order, "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
-    within = Window.partitionBy(group, order, "bucket").orderBy("spot", "node", "text_hash")
-    placed = keyed.withColumn("place", F.row_number().over(within) - 1).join(starts, [group, order, "bucket"])
+    large = F.col("link").isNotNull() & (F.col("members") > bucket_rows)
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("members") / bucket_rows))
+    keyed = rows.withColumns({
+        "spot": spot,
+        "bucket": F.pmod(spot, F.lit(buckets)),
+        "own": F.when(large, F.col("link")).otherwise(0),
+        "part": F.when(large, part).otherwise(0),
+    })
+    bucket = ["bucket", "own", "part"]
+    sizes = keyed.groupBy(group, order, *bucket).agg(F.count("*").alias("n"))
+    before = Window.partitionBy(group).orderBy(order, *bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(group, order, *bucket, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    within = Window.partitionBy(group, order, *bucket).orderBy("spot", "node", "text_hash")
+    placed = keyed.withColumn("place", F.row_number().over(within) - 1).join(starts, [group, order, *bucket])
     return placed.withColumn("slot", F.col("start") + F.col("place")).select(*rows.columns, "slot")
 
 
@@ -120,6 +129,7 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     members = members.select(
         "node", *same,
         F.when(~wide, F.col("link")).alias("link"),
+        F.col("n").alias("members"),
         F.when(wide, spread).otherwise(own).cast("int").alias("shard"),
         F.when(wide, 1).when(F.col("link").isNull(), 2).otherwise(0).alias("leave"),
     )

@@ -136,6 +136,18 @@ def test_contamination_survives_changed_words_and_spares_others(spark):
     assert {r.doc_id: r.item_ids for r in found.collect()} == {1: [1], 2: [2]}
 
 
+def test_large_groups_are_numbered_in_buckets_of_their_own(spark):
+    rows = [(i, i % 2, 0, 7 if i < 40 else None, 40 if i < 40 else None, 1) for i in range(60)]
+    rows = spark.createDataFrame(rows, "node long, shard int, leave int, link long, members long, text_hash long")
+    slots = defaultdict(list)
+    for row in sharding.numbered(rows, "shard", "leave", 2, bucket_rows=6).collect():
+        slots[row.shard, row.link].append(row.slot)
+    for shard in (0, 1):
+        linked = sorted(slots[shard, 7])
+        assert linked == list(range(linked[0], linked[0] + 20))
+        assert sorted(linked + slots[shard, None]) == list(range(30))
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [passage(i % 70) for i in range(200)] + ["hot"] * 100 + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
