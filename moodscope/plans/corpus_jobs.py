@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from moodscope.functions.flags import conversation_flag, flag_columns
 from moodscope.functions.text import code_points, joined_text, strip_space
-from moodscope.operators.corpus import conform_wide, nest_turns
+from moodscope.operators.corpus import conform_wide, merge_corpora, nest_turns
 from moodscope.plans import common
-from moodscope.schema import CORPUS_COLUMNS
-from moodscope.sources.io import output_dir, read_table, write_corpus
+from moodscope.schema import CANON_ID, CORPUS_COLUMNS, WIDE_ID
+from moodscope.sources.io import output_dir, read_corpus, read_table, write_corpus
 
 CHARS_PER_TOKEN = 4
 
@@ -36,6 +36,25 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     return written
 
 
+def merge_shards(spark: SparkSession, wide_shards: list[str], canon_shards: list[str], path: str) -> DataFrame:
+    """Merge exports delivered as lists of Parquet shards into one corpus at ``path``.
+
+    An earlier corpus there is replaced. A shard that does not exist stops the
+    job before anything is written. Returns the rows and messages of each
+    listed shard, numbered from 0 in the order of its list.
+    """
+    lists = [(common.WIDE, WIDE_ID, wide_shards), (common.CANON, CANON_ID, canon_shards)]
+    write_corpus(merge_corpora([(read_corpus(spark, shards), id_column) for _, id_column, shards in lists]), path)
+    messages = F.array_size(F.col("conversation").getField("role"))
+    reports = [
+        read_corpus(spark, shard).agg(
+            F.count("*").alias("row_count"), F.coalesce(F.sum(messages), F.lit(0)).alias("message_count")
+        ).select(F.lit(source).alias("source"), F.lit(number).alias("shard"), "row_count", "message_count")
+        for source, _, shards in lists for number, shard in enumerate(shards)
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
 def conform_wide_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide export narrowed to the canonical schema, not merged."""
     return conform_wide(common.wide(spark, data_dir))
