@@ -16,7 +16,7 @@ from __future__ import annotations
 import heapq
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -34,7 +34,6 @@ LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e",
 }
-SEPARATORS = ".-_*~"
 # Log probability that a writer swaps, repeats or separates a letter.
 NOISE = -1.5
 TRAINING_ROWS = 8000
@@ -44,11 +43,16 @@ MIN_TOXIC_DOCUMENTS = 3
 STRONGEST = 3
 TOXIC_PROBABILITY = 0.7
 REMEMBERED_WORDS = 300_000
+REMEMBERED_LETTERS = 64
 LETTERS = 64
 
+PUNCTUATION = "\"'.,;:?!()[]{}<>|*#%&$-_~"
+NEVER_LETTERS = "".join(sign for sign in PUNCTUATION if sign not in LOOK_ALIKES)
+
 spaced_out = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*~][^\W_]){2,}(?!\S)")
 long_runs = re.compile(r"(.)\1\1+").finditer
-disguised = re.compile(r"[^\W\d_].*[^a-zß-ÿ].*[^\W_]|^[^a-zß-ÿ]+[^\W\d_]{2}|(.)\1\1").search
+longer_runs = re.compile(r"(.)\1{3,}", re.DOTALL)
+ambiguous = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]|(.)\\1\\1", re.DOTALL).search
 
 
 @lru_cache(maxsize=1)
@@ -92,53 +96,110 @@ def letter_model(documents: DataFrame, text: str = "text") -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True)).astype(np.float32)
 
 
+def most_likely(choices: Iterable[list[tuple[str, float]]], model: np.ndarray) -> str:
+    """The most likely text through a lattice.
+
+    Each place offers letters, or nothing, with the log probability of such a
+    writing. Time and memory grow with the number of places only.
+    """
+    codes = letter_codes()
+    done: list[str] = []
+    paths = {(0, 0): (0.0, None)}
+    for options in choices:
+        steps = {}
+        for (before, last), (score, trail) in paths.items():
+            for letter, noise in options:
+                state, total, longer = (before, last), score + noise, trail
+                if letter:
+                    code = int(codes[ord(letter)])
+                    state, total, longer = (last, code), total + float(model[before, last, code]), (trail, letter)
+                if state not in steps or total > steps[state][0]:
+                    steps[state] = (total, longer)
+        paths = steps
+        if len(paths) == 1:
+            # All later paths share what was read so far.
+            ((state, (score, trail)),) = paths.items()
+            done.extend(letters_of(trail))
+            paths = {state: (score, None)}
+    ends = [(score + float(model[before, last, 0]), trail) for (before, last), (score, trail) in paths.items()]
+    return "".join(done + letters_of(max(ends, key=lambda end: end[0])[1]))
+
+
+def letters_of(trail: tuple | None) -> list[str]:
+    letters = []
+    while trail:
+        trail, letter = trail
+        letters.append(letter)
+    return letters[::-1]
+
+
 def restore(word: str, model: np.ndarray) -> str:
     """The most likely plain word behind a disguised one, in lower case.
 
     Signs become letters that they look like, runs of three or more equal letters
     may shrink, and separators between letters vanish. Signs that look like no
-    letter end up left out.
+    letter end up left out, and exclamation marks at the end may be.
     """
+    if not ambiguous(word):
+        return word if word.isalpha() else "".join(filter(str.isalpha, word))
+    word = longer_runs.sub(r"\1\1\1", word)
     repeated = {place for run in long_runs(word) for place in range(run.start() + 1, run.end())}
-    paths = {(0, 0): (0.0, "")}
-    for place, sign in enumerate(word):
-        steps = {}
-        for (before, last), (score, plain) in paths.items():
+    end = len(word.rstrip("!"))
+
+    def choices() -> Iterator[list[tuple[str, float]]]:
+        for place, sign in enumerate(word):
             if sign.isalpha():
-                options = [(sign, 0.0)]
-                if place in repeated:
-                    options.append(("", NOISE / 3))
+                yield [(sign, 0.0), ("", NOISE / 3)] if place in repeated else [(sign, 0.0)]
             else:
-                options = [(letter, NOISE) for letter in LOOK_ALIKES.get(sign, "")] or [("", 0.0)]
-                if sign in SEPARATORS:
-                    options = [("", 0.0)]
-            for letter, noise in options:
-                state, total = (before, last), score + noise
-                if letter:
-                    code = int(encode_letters(letter)[0])
-                    state, total = (last, code), total + float(model[before, last, code])
-                if state not in steps or total > steps[state][0]:
-                    steps[state] = (total, plain + letter)
-        paths = steps
-    return max((score + float(model[before, last, 0]), plain) for (before, last), (score, plain) in paths.items())[1]
+                options = [(letter, NOISE) for letter in LOOK_ALIKES.get(sign, "")]
+                yield options + [("", NOISE)] if place >= end else options or [("", 0.0)]
+
+    return most_likely(choices(), model)
 
 
-def plain_words(text: str, model: np.ndarray, known: dict[str, str]) -> set[str]:
+def readings(word: str, model: np.ndarray) -> set[str]:
+    """What a word between blanks may mean.
+
+    Signs at its ends may be punctuation or stand for letters, which its letters
+    alone cannot tell ("$hit", "$cum"), so both readings count.
+    """
+    bare = word.strip(PUNCTUATION)
+    signed = word.strip(NEVER_LETTERS) if bare else ""
+    return {restore(bare, model)} if signed == bare else {restore(bare, model), restore(signed, model)}
+
+
+def without_brackets(text: str) -> str:
+    """The text with blanks for the brackets around words, where one opens and one closes."""
+    if "(" not in text:
+        return text
+    opened, paired = [], []
+    for bracket in re.finditer(r"(?<!\S)\(|\)", text):
+        if bracket[0] == "(":
+            opened.append(bracket.start())
+        elif opened:
+            paired += [opened.pop(), bracket.start()]
+    parts, start = [], 0
+    for place in sorted(paired):
+        parts.append(text[start:place])
+        start = place + 1
+    return " ".join([*parts, text[start:]])
+
+
+def plain_words(text: str, model: np.ndarray, known: dict[str, set[str]]) -> set[str]:
     """All different words of a text in lower case, disguised ones restored.
 
     ``known`` remembers restored words between calls."""
-    text = text.lower()
+    text = without_brackets(text.lower())
     words = set(text.split())
     words.update("".join(filter(str.isalnum, found)) for found in spaced_out.findall(text))
     plain = set()
     for word in words:
         meant = known.get(word)
         if meant is None:
-            meant = word.strip("\"'.,;:?!()[]{}<>|*#%&$-_~")
-            if len(meant) <= 64 and not meant.isalpha() or disguised(meant):
-                meant = restore(meant, model) if len(meant) <= 64 else meant
-            known[word] = meant
-        plain.add(meant)
+            meant = readings(word, model)
+            if len(word) <= REMEMBERED_LETTERS:
+                known[word] = meant
+        plain.update(meant)
     if len(known) > REMEMBERED_WORDS:
         known.clear()
     return plain
@@ -157,7 +218,7 @@ def learn_words(sample: DataFrame, model: np.ndarray) -> dict[str, float]:
     """
 
     def setup():
-        known: dict[str, str] = {}
+        known: dict[str, set[str]] = {}
 
         def run(texts: list) -> pa.Array:
             parts = [{p for word in plain_words(t or "", model, known) for p in word_parts(word) if word} for t in texts]
@@ -195,7 +256,7 @@ def strength(model: np.ndarray, odds: dict[str, float]):
     (a long text has some suspicious word by chance)."""
 
     def setup():
-        known: dict[str, str] = {}
+        known: dict[str, set[str]] = {}
         values = WordOdds(odds)
 
         def run(texts: list) -> pa.Array:

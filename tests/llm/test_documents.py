@@ -211,6 +211,16 @@ def test_disguised_words_are_restored(spark):
     assert "idiot" in toxicity.plain_words("such an i d i o t !", model, {})
 
 
+def test_words_disguised_at_their_ends_or_stretched_are_restored(spark):
+    docs = spark.createDataFrame([("you are an idiot and scum, what a stupid clown this is",)] * 3, "text string")
+    model = toxicity.letter_model(docs)
+    # Made-up disguises.
+    for text, plain in {"$tupid": "stupid", '"$cum"': "scum", "!diot!!!": "idiot", "(lown": "clown", "stu" + "u" * 90 + "pid": "stupid",
+                        "clown." * 12 + "1d10t": "idiot"}.items():
+        assert any(word.endswith(plain) for word in toxicity.plain_words(f"such {text} there", model, {})), text
+    assert toxicity.plain_words("(you, idiot) there!", model, {}) == {"you", "idiot", "there"}
+
+
 def test_toxicity_of_held_out_documents(spark, sf001, documents):
     rows = toxicity.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     toxic, clean = [[r.score for r in rows if r.toxic == label] for label in (1, 0)]
