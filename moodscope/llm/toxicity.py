@@ -36,6 +36,10 @@ LOOK_ALIKES = {
 }
 # Log probability that a writer swaps, repeats or separates a letter.
 NOISE = -1.5
+# Log probabilities, tried in turn, that a word ends between two spaced-out letters.
+WORD_ENDS = (0.0, NOISE, 3 * NOISE)
+# Least log probability that a word ends after its first letter, for that letter to count as a common word.
+LONE_LETTER = -4.0
 TRAINING_ROWS = 8000
 PREFIXES = (4, 5, 6)
 MAX_FEATURES = 200_000
@@ -49,7 +53,15 @@ LETTERS = 64
 PUNCTUATION = "\"'.,;:?!()[]{}<>|*#%&$-_~"
 NEVER_LETTERS = "".join(sign for sign in PUNCTUATION if sign not in LOOK_ALIKES)
 
-spaced_out = re.compile(r"(?<!\S)[^\W_](?:[ .\-_*~][^\W_]){2,}(?!\S)")
+# Three or more single letters, or signs for letters, with separators between them
+# and punctuation around them. The first pattern finds quickly whether a text has any.
+LETTER = r"(?:[^\W_]|[@$€|!+(])"
+GAP = r"[ .\-_*~]{1,3}"
+has_single_letters = re.compile(r"[ .\-_*~][^ .\-_*~]" + GAP + r"[^ .\-_*~](?![^\W_])").search
+spaced_out = re.compile(
+    rf"(?<![^\s\"'\[{{(*_~])(?=.[ .\-_*~])({LETTER}(?:{GAP}{LETTER})+{GAP}(?:[^\W_]|[@$€|+]))[^\w\s]*(?!\S)"
+)
+gaps = re.compile(r"[ .\-_*~]+")
 long_runs = re.compile(r"(.)\1\1+").finditer
 longer_runs = re.compile(r"(.)\1{3,}", re.DOTALL)
 ambiguous = re.compile(f"[{re.escape(''.join(LOOK_ALIKES))}]|(.)\\1\\1", re.DOTALL).search
@@ -157,6 +169,31 @@ def restore(word: str, model: np.ndarray) -> str:
     return most_likely(choices(), model)
 
 
+def join_letters(run: str, model: np.ndarray) -> set[str]:
+    """The most likely words behind spaced-out letters.
+
+    Every gap may end a word, and one wider than others does. Where words end,
+    the letter model alone cannot always tell ("a m o r o n"), so several readings
+    count: with many and with few ends, and with the first or last letter by itself
+    if such words are common.
+    """
+    signs, widths = gaps.split(run), list(map(len, gaps.findall(run)))
+    least = min(widths)
+
+    def choices(end: float, apart: tuple[int, ...]) -> Iterator[list[tuple[str, float]]]:
+        for place, sign in enumerate(signs):
+            if place:
+                yield [(" ", 0.0)] if place in apart or widths[place - 1] > least else [("", 0.0), (" ", end)]
+            options = [(sign, 0.0)] if sign.isalpha() else [(letter, NOISE) for letter in LOOK_ALIKES.get(sign, "")]
+            yield options or [("", 0.0)]
+
+    last = len(signs) - 1
+    alone = [gap for gap, sign in ((1, signs[0]), (last, signs[-1]))
+             if sign.isalpha() and model[0, letter_codes()[ord(sign)], 0] > LONE_LETTER]
+    tried = [(end, ()) for end in WORD_ENDS] + [(WORD_ENDS[-1], apart) for apart in {(*alone,), (*alone[:1],), (*alone[1:],)}]
+    return {word for end, apart in tried for word in most_likely(choices(end, apart), model).split()}
+
+
 def readings(word: str, model: np.ndarray) -> set[str]:
     """What a word between blanks may mean.
 
@@ -191,8 +228,8 @@ def plain_words(text: str, model: np.ndarray, known: dict[str, set[str]]) -> set
     ``known`` remembers restored words between calls."""
     text = without_brackets(text.lower())
     words = set(text.split())
-    words.update("".join(filter(str.isalnum, found)) for found in spaced_out.findall(text))
-    plain = set()
+    runs = spaced_out.findall(text) if has_single_letters(text) else []
+    plain = {word for run in runs for word in join_letters(run, model)}
     for word in words:
         meant = known.get(word)
         if meant is None:

@@ -221,6 +221,16 @@ def test_words_disguised_at_their_ends_or_stretched_are_restored(spark):
     assert toxicity.plain_words("(you, idiot) there!", model, {}) == {"you", "idiot", "there"}
 
 
+def test_spaced_out_words_are_told_from_words_of_one_letter(spark):
+    docs = spark.createDataFrame([("you are an idiot and scum, I say, what a stupid moron this is",)] * 3, "text string")
+    model = toxicity.letter_model(docs)
+    # Made-up disguises.
+    for text, plain in {"you are a m o r o n": "moron", "such s c u m.": "scum", "m o r o n I am": "moron", "$ c u m!": "scum",
+                        "y o u  m o r o n": "moron", '"i d 1 o t", he said': "idiot"}.items():
+        assert plain in toxicity.plain_words(text, model, {}), text
+    assert "cum" not in toxicity.plain_words("s c u m", model, {})
+
+
 def test_toxicity_of_held_out_documents(spark, sf001, documents):
     rows = toxicity.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     toxic, clean = [[r.score for r in rows if r.toxic == label] for label in (1, 0)]
