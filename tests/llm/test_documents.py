@@ -136,6 +136,31 @@ def test_contamination_survives_changed_words_and_spares_others(spark):
     assert {r.doc_id: r.item_ids for r in found.collect()} == {1: [1], 2: [2]}
 
 
+def test_changed_excerpts_from_inside_long_items_are_found(spark):
+    item, texts = passage(20, 60).split(), {}
+    for i in range(60):
+        random.seed(i)
+        start = random.randrange(41)
+        excerpt = item[start : start + 20]
+        for place in random.sample(range(20), 3 + i % 3):
+            excerpt[place] = "other"
+        texts[i] = passage(100 + i, 9).split() + excerpt + passage(200 + i, 9).split()
+
+    def contaminated(words):
+        for a in range(len(item) - 19):
+            for b in range(len(words) - 19):
+                same = [x == y for x, y in zip(item[a : a + 20], words[b : b + 20])]
+                if sum(same) >= 16 and any(all(same[k + m] for m in mask) for mask in contamination.MASKS for k in range(20 - mask[-1])):
+                    return True
+        return False
+
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in texts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id for r in contamination.find_contamination(docs, items).collect()}
+    assert found == {i for i, words in texts.items() if contaminated(words)}
+    assert len(found) > 30
+
+
 def test_large_groups_are_numbered_in_buckets_of_their_own(spark):
     rows = [(i, i % 2, 0, 7 if i < 40 else None, 40 if i < 40 else None, 1) for i in range(60)]
     rows = spark.createDataFrame(rows, "node long, shard int, leave int, link long, members long, text_hash long")
