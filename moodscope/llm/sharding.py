@@ -1,45 +1,118 @@
 """Shards of equal size that keep linked documents together.
 
 Balanced label propagation: every document starts in a shard chosen by its id's
-hash. In each round, every group of linked documents counts its members per
-shard and calls the others to where most of it is, as far as that shard has
-room. At the end, each shard hands what exceeds its even share to shards that
-lack documents, those without links first. Links are kept as memberships in
-groups, so a group costs one row per member and not one per pair.
+hash. In each round, every group of linked documents that has no place yet calls
+its members to the shard that holds most of them among those with room. Large
+groups, of which there can only be few, are placed first, one by one. At the end,
+each shard hands what exceeds its even share to shards that lack documents,
+those without links first. Links are kept as memberships in groups, so a group
+costs one row per member and not one per pair.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.sources.io import materialize, read_table
 
 SHARDS = 24
 ROUNDS = 3
+# Groups with more than this part of a shard's rows are placed one by one.
+LARGE_PART = 1 / 400
+# Part of a shard's room that a round gives away, as the hashes that admit groups may admit some more.
+GIVEN_ROOM = 0.95
 # Documents are numbered within buckets of about this many rows.
 BUCKET_ROWS = 50_000
 
 
-def propagate(linked: DataFrame, room: int) -> DataFrame:
-    """One round: move linked documents to the shard that holds most of their group.
+def place_large(groups: list[tuple[int, int, dict[int, int]]], room: list[float]) -> list[tuple[int, float, float, int]]:
+    """Places of groups, the largest first: ``link``, the part of its members ``low`` to ``high``, and their shard.
 
-    ``linked`` has ``link, shard`` and other columns. If more want to enter a shard than it has
-    room for, whole groups are admitted by the hash of their link. Among
-    equal shards a hash decides, so that no shard is called to more than others.
+    ``groups`` are links with their size and members per shard. A group goes to
+    the shard with most of its members among those that can take all of it. If
+    none can, it is dealt to as few as can hold it. ``room`` is updated.
     """
-    counts = linked.groupBy("link", "shard").agg(F.count("*").alias("n"))
-    best = counts.groupBy("link").agg(
-        F.max(F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")).alias("best"), F.sum("n").alias("size")
-    )
-    calls = best.select("link", F.col("best.shard").alias("target"), F.col("best.n").alias("there"), "size")
-    entering = calls.groupBy("target").agg(F.sum("there").alias("stay"), F.sum(F.col("size") - F.col("there")).alias("enter"))
-    admitted = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide(F.lit(room) - F.col("stay"), F.col("enter"))))
-    quotas = entering.select("target", F.coalesce(admitted, F.lit(1.0)).alias("share"))
-    chance = F.pmod(F.xxhash64("link", "target"), F.lit(1_000_000)) / 1_000_000
-    moves = calls.join(F.broadcast(quotas), "target").where(chance < F.col("share")).select("link", "target")
-    moved = linked.join(moves, "link", "left").withColumn("shard", F.coalesce("target", "shard"))
-    return moved.select(*linked.columns)
+    places = []
+    for link, size, there in sorted(groups, key=lambda group: (-group[1], group[0])):
+        fitting = [shard for shard, free in enumerate(room) if free >= size]
+        if fitting:
+            order = [max(fitting, key=lambda shard: (there.get(shard, 0), room[shard]))]
+        else:
+            order = sorted(range(len(room)), key=lambda shard: -room[shard])
+        placed = 0.0
+        for shard in order:
+            taken = size - placed if shard == order[-1] else min(size - placed, max(0.0, room[shard]))
+            if taken > 0:
+                places.append((link, placed / size, (placed + taken) / size, shard))
+                room[shard] -= taken
+                placed += taken
+    return places
+
+
+def chance(*columns) -> Column:
+    """A number from 0 to below 1 by the columns' hash."""
+    return F.pmod(F.xxhash64(*columns), F.lit(1 << 30)) / float(1 << 30)
+
+
+def by_shard(values: list[float], shard: Column) -> Column:
+    return F.get(F.array(*[F.lit(float(value)) for value in values]), shard)
+
+
+def any_with_room(room: list[float], number: Column) -> Column:
+    """A shard drawn in proportion to its room; ``number`` is from 0 to below 1."""
+    free = [max(0.0, r) for r in room]
+    total, below = sum(free), 0.0
+    drawn = F.lit(None).cast("int")
+    for shard, part in enumerate(free):
+        if part:
+            drawn = F.when(number >= below / total, F.lit(shard)).otherwise(drawn)
+            below += part
+    return F.coalesce(drawn, F.floor(number * len(room)).cast("int"))
+
+
+def propagate(counts: DataFrame, room: list[float], full: set[int], turn: int) -> DataFrame:
+    """One round: ``link, size, target, admitted`` for every group of ``counts``.
+
+    ``counts`` has ``link, size, shard, n``: a group's members per shard. The
+    target is the shard with most members among those not ``full``, or any with
+    room if the group has members in none. Among equal shards a hash decides, so
+    that no shard is called to more than others. If more want to enter a shard
+    than it has room for, whole groups are admitted by hash, and the shard counts
+    as full: those refused are offered others. ``room`` and ``full`` are updated.
+    """
+    here = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
+    best = counts.groupBy("link", "size").agg(F.max(F.when(~F.col("shard").isin(full), here)).alias("best"))
+    target = F.coalesce(F.col("best.shard"), any_with_room(room, chance("link", F.lit(turn), F.lit("draw"))))
+    calls = materialize(best.select("link", "size", target.alias("target")))
+    enter = {row.target: row.n for row in calls.groupBy("target").agg(F.sum("size").alias("n")).collect()}
+    share = [1.0 if enter.get(i, 0) <= free else max(0.0, free) * GIVEN_ROOM / enter[i] for i, free in enumerate(room)]
+    full.update(i for i, part in enumerate(share) if part < 1)
+    admitted = chance("link", F.lit(turn)) < by_shard(share, F.col("target"))
+    calls = calls.withColumn("admitted", admitted)
+    for row in calls.where("admitted").groupBy("target").agg(F.sum("size").alias("n")).collect():
+        room[row.target] -= row.n
+    return calls
+
+
+def place_groups(linked: DataFrame, share: int, shards: int, rounds: int) -> tuple[DataFrame, DataFrame]:
+    """Shards of all groups: a short table of the large ones as ``place_large`` gives it, and ``link, target`` of the others."""
+    counts = materialize(linked.groupBy("link", F.col("members").alias("size"), "shard").agg(F.count("*").alias("n")))
+    room = [float(share)] * shards
+    is_large = F.col("size") > share * LARGE_PART
+    large = counts.where(is_large).groupBy("link", "size").agg(F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("there"))
+    places = place_large([tuple(row) for row in large.collect()], room)
+    places = linked.sparkSession.createDataFrame(places, "link bigint, low double, high double, placed int")
+    waiting, full = counts.where(~is_large), {i for i, free in enumerate(room) if free < 1}
+    settled = waiting.select("link", F.col("shard").alias("target")).limit(0)
+    for turn in range(rounds):
+        if waiting.isEmpty():
+            return places, settled
+        calls = propagate(waiting, room, full, turn)
+        settled = settled.unionByName(calls.where("admitted").select("link", "target"))
+        waiting = materialize(waiting.join(calls.where("not admitted").select("link"), "link", "left_semi"))
+    rest = waiting.select("link").distinct()
+    return places, settled.unionByName(rest.select("link", any_with_room(room, chance("link")).alias("target")))
 
 
 def numbered(rows: DataFrame, group: str, order: str, buckets: int, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -107,8 +180,8 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     Documents with equal texts are linked. Row counts of the shards differ by
     one at most; slots number a shard's rows from 0 without gaps. ``size`` is
     the text's UTF-8 bytes plus 8. Groups stay together as far as shards have
-    room; one that is larger than a shard is dealt to as few as can hold it. NULL texts count as
-    empty and are linked to each other. Repeated rows and rows with a NULL id
+    room; one that no shard can take is dealt to as few as can hold it. NULL
+    texts count as empty and are linked to each other. Repeated rows and rows with a NULL id
     are placed like any other; further columns are ignored.
     """
     body = F.coalesce(F.col(text), F.lit(""))
@@ -123,21 +196,21 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     groups = rows.groupBy(*same).agg(F.count("*").alias("n")).where("n > 1")
     share = max(1, total // shards)
     members = rows.join(groups.select(*same, "n", F.xxhash64(*same).alias("link")), same, "left")
-    own = F.pmod(F.xxhash64("node", "text_hash"), F.lit(shards))
-    wide = F.col("n") > share
-    spread = F.pmod(F.pmod("link", F.lit(shards)) + F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / share)), F.lit(shards))
-    members = members.select(
-        "node", *same,
-        F.when(~wide, F.col("link")).alias("link"),
-        F.col("n").alias("members"),
-        F.when(wide, spread).otherwise(own).cast("int").alias("shard"),
-        F.when(wide, 1).when(F.col("link").isNull(), 2).otherwise(0).alias("leave"),
-    )
+    own = F.pmod(F.xxhash64("node", "text_hash"), F.lit(shards)).cast("int")
+    members = materialize(members.select("node", *same, "link", F.col("n").alias("members"), own.alias("shard")))
     # Documents without a group take no part: their missing links would all meet in one task.
-    linked = materialize(members.where("link is not null"))
-    for _ in range(rounds):
-        linked = materialize(propagate(linked, total // shards))
-    members = linked.unionByName(members.where("link is null"))
+    linked = members.where("link is not null")
+    large, others = place_groups(linked, share, shards, rounds)
+    part = chance("node", F.lit("part"))
+    linked = linked.join(F.broadcast(large.withColumnRenamed("link", "large")),
+                         (F.col("link") == F.col("large")) & (part >= F.col("low")) & (part < F.col("high")), "left")
+    dealt = F.coalesce(F.col("high") - F.col("low") < 1, F.lit(False))
+    whole = linked.where("large is null").join(others, "link").select(
+        "node", *same, "link", "members", F.col("target").alias("shard"), F.lit(0).alias("leave"))
+    placed = linked.where("large is not null").select(
+        "node", *same, F.when(~dealt, F.col("link")).alias("link"), "members", F.col("placed").alias("shard"),
+        F.when(dealt, 1).otherwise(0).alias("leave"))
+    members = whole.unionByName(placed).unionByName(members.where("link is null").withColumn("leave", F.lit(2)))
     return even_out(members, shards, total).withColumnRenamed("node", "doc_id")
 
 

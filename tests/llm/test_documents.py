@@ -190,6 +190,26 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(c) == 1 for c in shards.values()) > 0.8 * len(shards)
 
 
+def test_several_large_groups_stay_whole_while_shards_have_room(spark):
+    texts = [f"copy {i % 20}" for i in range(1200)] + [f"single {i}" for i in range(772)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards = defaultdict(set)
+    for row in sharding.balanced_shards(docs).collect():
+        shards[texts[row.doc_id]].add(row.shard)
+    assert [len(found) for found in shards.values()] == [1] * 792
+
+
+def test_small_groups_that_a_shard_refuses_are_offered_others(spark):
+    # Groups of two, all of whose members start in the first of four shards.
+    counts = spark.createDataFrame([(i, 2, 0, 2) for i in range(4000)], "link long, size long, shard int, n long")
+    room, full, waiting, placed = [2000.0] * 4, set(), counts, Counter()
+    for turn in range(3):
+        calls = sharding.propagate(waiting, room, full, turn)
+        placed.update(row.target for row in calls.where("admitted").collect())
+        waiting = waiting.join(calls.where("not admitted").select("link"), "link", "left_semi")
+    assert sum(placed.values()) > 3600 and max(placed.values()) < 1100
+
+
 def test_quality_counts(documents):
     rows = quality.judge(documents, np.zeros(2 * quality.BUCKETS + 1)).collect()
     for row in rows:
