@@ -24,30 +24,38 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return found.where(kept).select(*docs.columns)
 
 
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``key``, which only rows with equal ids and texts share. NULL ids come last in its order."""
+    return docs.withColumn("key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates, one with the smallest id."""
+    keyed = with_keys(docs)
+    groups = simhash.near_duplicates(keyed, id_column="key")
+    copies = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("key")).distinct()
+    repeated = groups.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("doc_id").alias("key"), F.lit(True).alias("again"))
+    kept = keyed.join(copies, "key", "left_anti").join(repeated, "key", "left")
+    once = kept.where("again is null").select(*docs.columns)
+    return once.unionByName(kept.where("again").dropDuplicates(["key"]).select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has; drop documents of which nothing is left."""
-    parsed = substrings.remove_repeated_passages(docs.select("doc_id", "text"))
-    changed = parsed.where(F.size("factors") > 0).select("doc_id", "kept_text", F.lit(True).alias("changed"))
-    joined = docs.join(changed, "doc_id", "left")
-    text = F.when(F.col("changed"), F.col("kept_text")).otherwise(F.col("text"))
-    cut = joined.where(F.col("changed").isNull() | F.col("kept_text").rlike(r"[^\x09-\x0D ]"))
-    return cut.withColumns({
-        "text": text,
-        "n_chars": F.when(F.col("changed"), F.length("kept_text").cast("bigint")).otherwise(F.col("n_chars")),
-    }).select(*docs.columns)
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    parsed = substrings.remove_repeated_passages(docs.select("doc_id", "text", F.struct(*others).alias("others")), kept=["others"])
+    changed = F.size("factors") > 0
+    cut = parsed.where(~changed | F.col("kept_text").rlike(r"[^\x09-\x0D ]"))
+    cut = cut.select("doc_id", F.col("kept_text").alias("text"), "others.*", changed.alias("changed"))
+    n_chars = F.when(F.col("changed"), F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    return cut.withColumn("n_chars", n_chars).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with passages of the benchmark."""
-    found = contamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_keys(docs)
+    found = contamination.find_contamination(keyed, read_table(spark, sf_dir, "benchmark"), id_column="key")
+    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ several documents are indexed at all.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -102,8 +102,8 @@ def _lists(rows: list[np.ndarray]) -> pa.Array:
 
 
 def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column: str = "doc_id",
-                             block_words: int = BLOCK_WORDS) -> DataFrame:
-    """``doc_id, n_words, factors, kept_text`` for every document.
+                             block_words: int = BLOCK_WORDS, kept: Sequence[str] = ()) -> DataFrame:
+    """``doc_id, n_words, factors, kept_text`` and the columns ``kept`` for every document.
 
     A word is removed if it lies in a run of ``block_words`` words that also
     occurs in a document with a smaller id; all documents are judged as they
@@ -115,7 +115,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
     as do rows with a NULL id. Rows that share an id are one document to each
     other: none is earlier. Further columns are ignored.
     """
-    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"))
+    docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"), *kept)
 
     def seeds_of():
         return lambda texts: _lists([np.unique(block_seeds(word_hashes((t or "").encode()), block_words)) for t in texts])
@@ -163,7 +163,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
     repeated = blocks.join(first, "block").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
 
     parsed = docs.join(repeated, "doc_id", "left")
-    return parsed.select("doc_id", _paired(factored, FACTOR_TYPE)("text", "blocks").alias("p")).select("doc_id", "p.*")
+    return parsed.select("doc_id", _paired(factored, FACTOR_TYPE)("text", "blocks").alias("p"), *kept).select("doc_id", "p.*", *kept)
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:

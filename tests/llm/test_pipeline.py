@@ -14,3 +14,22 @@ def test_stages_keep_clean_documents_and_their_columns(spark, data_root, tmp_pat
         assert docs.columns == (columns if number < 4 else ["doc_id", "token_ids"])
     assert counts == sorted(counts, reverse=True)
     assert counts[1] == counts[0] and counts[-1] > 0.7 * counts[0]
+
+
+def test_repeated_rows_and_ids_neither_multiply_nor_replace_each_other(spark, tmp_path):
+    def words(name, count=30):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    rows = [(1, words("a")), (1, words("a")), (1, words("b")), (2, words("a")), (None, words("c")), (None, words("c"))]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, words("c")), (1, words("a")), (1, words("b"))]
+
+    rows = [(1, words("a")), (2, words("a") + " x"), (2, words("a") + " x"), (2, words("d")), (3, words("a"))]
+    docs = spark.createDataFrame([(i, text, len(text)) for i, text in rows], "doc_id long, text string, n_chars long")
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert sorted(map(tuple, cut)) == sorted([(1, words("a"), len(words("a"))), (2, "x", 1), (2, "x", 1), (2, words("d"), len(words("d")))])
+
+    spark.createDataFrame([(1, words("a"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
+    assert [(r.doc_id, r.text) for r in clean] == [(2, words("d"))]
