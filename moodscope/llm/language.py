@@ -12,22 +12,25 @@ the language with the largest mean probability over its words.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodscope.llm.batches import text_function
-from moodscope.llm.samples import held_out, sample_texts
+from moodscope.llm.batches import byte_runs, text_function
+from moodscope.llm.samples import held_out, sample_each_label
 from moodscope.sources.io import read_table
 
 UNDETERMINED = "und"
-TRAINING_ROWS = 400
+# Documents per language.
+TRAINING_ROWS = 100
 LEXICON_WORDS = 1000
+COUNTED_WORDS = 500_000
 FEATURE_BUCKETS = 1 << 15
 AFFIX_LETTERS = 4
 REMEMBERED_WORDS = 400_000
@@ -109,16 +112,58 @@ def lexicon_of(texts: list[tuple[int, list[str]]], size: int) -> dict[str, list[
     return lexicon
 
 
-def fit(rows: list[tuple[str, str]], steps: int = TRAINING_STEPS) -> Model:
+def common_words(documents: DataFrame, size: int = LEXICON_WORDS) -> list[tuple[str, str]]:
+    """``lang, word``: the most frequent words of each language, counted over all rows of ``documents``.
+
+    Every task adds up its own counts and hands them on once it has many words.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: dict[str, Counter] = defaultdict(Counter)
+
+        def counted() -> pa.RecordBatch:
+            rows = [(label, word, n) for label, words in counts.items() for word, n in words.items()]
+            counts.clear()
+            columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.string(), pa.string(), pa.int64()))]
+            return pa.RecordBatch.from_arrays(columns, names=["lang", "word", "n"])
+
+        for batch in batches:
+            start = 0
+            for run in byte_runs(batch.column(1)):
+                labels = batch.column(0).slice(start, len(run)).to_pylist()
+                start += len(run)
+                for label, text in zip(labels, run.to_pylist()):
+                    counts[label].update(find_words(text.lower()))
+                if sum(map(len, counts.values())) > COUNTED_WORDS:
+                    yield counted()
+        yield counted()
+
+    rows = documents.select("lang", "text").dropna().mapInArrow(count, "lang string, word string, n bigint")
+    totals = rows.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = totals.withColumn("place", place).where(F.col("place") <= size)
+    return [(row.lang, row.word) for row in top.orderBy("lang", "place").collect()]
+
+
+def fit(rows: list[tuple[str, str]], steps: int = TRAINING_STEPS, common: list[tuple[str, str]] | None = None) -> Model:
     """Fit the field on pairs of a language and a text in it, NULLs left out.
 
+    ``common`` are pairs of a language and one of its common words; without it,
+    they are counted in the texts.
+
     The lines of two texts at a time are chained alternately, so that switches
     between languages are seen as well as their absence.
     """
     languages = sorted({language for language, _ in rows})
     lines = [(languages.index(language), find_words(line.lower())) for language, text in rows for line in text.split("\n")]
     lines = [line for line in lines if line[1]]
-    lexicon = lexicon_of(lines, LEXICON_WORDS)
+    if common is None:
+        lexicon = lexicon_of(lines, LEXICON_WORDS)
+    else:
+        lexicon = {}
+        for language, word in common:
+            if language in languages:
+                lexicon.setdefault(word, []).append(languages.index(language))
     count = len(languages)
     weights, switches = np.zeros((FEATURE_BUCKETS + count, count)), np.zeros((count, count))
     if count < 2 or not lines:
@@ -224,10 +269,12 @@ def identify(documents: DataFrame, model: Model, text: str = "text"):
 
 
 def train(documents: DataFrame, limit: int = TRAINING_ROWS) -> Model:
-    """Fit the field on at most ``limit`` whole documents with a language, held-out ones excepted."""
-    labels = documents.where(~held_out("doc_id", 4, 2)).select("doc_id", F.col("lang").alias("label"))
-    rows = sample_texts(documents, labels, limit).where("text is not null").orderBy("doc_id").collect()
-    return fit([(row.label, row.text) for row in rows])
+    """Fit the field on at most ``limit`` whole documents per language, held-out ones excepted.
+
+    The common words are counted over all documents that are not held out."""
+    seen = documents.where(~held_out("doc_id", 4, 2))
+    rows = sample_each_label(seen, limit, "lang").orderBy("doc_id", "label").collect()
+    return fit([(row.label, row.text) for row in rows], common=common_words(seen))
 
 
 def identify_document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -19,6 +19,19 @@ def sample_texts(documents: DataFrame, labels: DataFrame, limit: int, text: str
     return texts.join(F.broadcast(drawn), "doc_id").select("doc_id", "label", "text")
 
 
+def sample_each_label(documents: DataFrame, limit: int, label: str, text: str = "text") -> DataFrame:
+    """``doc_id, label, text`` of at most ``limit`` documents per label, so that rare labels are seen too.
+
+    Ids are drawn by their hash. Rows with a NULL in any of the three are left
+    out, and of rows with equal id and label one counts.
+    """
+    rows = documents.select("doc_id", F.col(label).alias("label"), F.col(text).alias("text")).dropna()
+    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
+    drawn = rows.select("doc_id", "label", F.row_number().over(order).alias("place")).where(F.col("place") <= limit)
+    drawn = drawn.select("doc_id", "label").distinct()
+    return rows.join(F.broadcast(drawn), ["doc_id", "label"]).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+
+
 def held_out(id_column: str, folds: int, fold: int):
     """Whether a row is kept from learning: CRC-32 of its id, as text, falls in ``fold`` of ``folds``."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string").cast("binary")) % folds == fold, F.lit(False))

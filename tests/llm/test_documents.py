@@ -247,6 +247,16 @@ def test_words_of_mixed_text_get_their_own_language(documents):
     assert all((rows[i].lang_pred == "und") == (not any(map(str.isalpha, t or ""))) for i, t in enumerate(TEXTS))
 
 
+def test_rare_languages_are_learned(spark):
+    # Made-up sentences; one document in 1,000 is German.
+    english, german = "the house of the king is near the river", "das haus des königs ist nicht weit von der stadt"
+    rows = [(i, german if i % 1000 == 7 else english, "de" if i % 1000 == 7 else "en") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify(docs.where("lang = 'de'"), language.train(docs)).collect()
+    assert [r.lang_pred for r in found] == ["de"] * 4
+    assert ("en", "the") in language.common_words(docs, 1) and len(language.common_words(docs, 1)) == 2
+
+
 def test_disguised_words_are_restored(spark):
     docs = spark.createDataFrame([("you are an idiot and a loser, what a stupid clown this person is",)] * 3 + [(None,), ("",)], "text string")
     model = toxicity.letter_model(docs)
