@@ -6,6 +6,10 @@ by a few scalar expressions. Distribution functions come from Apache Commons
 Math, which ships with Spark, through the SQL ``try_reflect`` function.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -79,3 +83,54 @@ def group_moments(value: Column, in_group: Column, suffix: str) -> list[Column]:
         F.avg(v).alias(f"m{suffix}"),
         F.var_samp(v).alias(f"v{suffix}"),
     ]
+
+
+# Points at which the spread of a noncentral t variable is evaluated, and their reach in standard deviations.
+SPREAD_POINTS, SPREAD_REACH = 4001, 12
+
+
+def noncentral_t_exceeds(x: float, noncentrality: float, dof: float) -> float:
+    """P(T > x) for T = (Z + noncentrality) / S, with Z standard normal and dof * S^2 chi-squared.
+
+    The normal tail at x * S - noncentrality is averaged over the density of S.
+    """
+    reach = SPREAD_REACH / math.sqrt(2 * dof)
+    spread = np.linspace(max(0.0, 1 - reach), 1 + reach, SPREAD_POINTS)[1:]
+    log_density = (dof - 1) * np.log(spread) - dof * spread * spread / 2
+    density = np.exp(log_density - log_density.max())
+    tails = [math.erfc(z) for z in (x * spread - noncentrality) / math.sqrt(2)]
+    return float(density @ tails / density.sum() / 2)
+
+
+def noncentrality_at(x: float, dof: float, probability: float) -> float:
+    """The noncentrality at which a noncentral t variable exceeds ``x`` with the given probability."""
+    low, high = x - 10.0, x + 10.0
+    while noncentral_t_exceeds(x, low, dof) > probability:
+        low -= 2 * (high - low)
+    while noncentral_t_exceeds(x, high, dof) < probability:
+        high += 2 * (high - low)
+    while high - low > 1e-10 * max(1.0, abs(low)):
+        middle = (low + high) / 2
+        low, high = (low, middle) if noncentral_t_exceeds(x, middle, dof) > probability else (middle, high)
+    return (low + high) / 2
+
+
+def cohens_d_interval(n1: Column, n0: Column, d: Column, level: float = 0.95) -> Column:
+    """Exact confidence interval of Cohen's d, ``struct<lower, upper>``, for normal values of equal variance.
+
+    It takes milliseconds for each value, so it is meant for tables of results.
+    """
+    tail = (1 - level) / 2
+
+    @F.pandas_udf("struct<lower:double, upper:double>")
+    def interval(n1: pd.Series, n0: pd.Series, d: pd.Series) -> pd.DataFrame:
+        bounds = []
+        for size1, size0, effect in zip(n1, n0, d):
+            if pd.isna(effect):
+                bounds.append((None, None))
+                continue
+            k = math.sqrt(size1 * size0 / (size1 + size0))
+            bounds.append(tuple(noncentrality_at(k * effect, size1 + size0 - 2, p) / k for p in (tail, 1 - tail)))
+        return pd.DataFrame(bounds, columns=["lower", "upper"], dtype="float64")
+
+    return interval(n1, n0, d)

@@ -69,6 +69,16 @@ def cohens_d(df: DataFrame, value, flag, by=()) -> DataFrame:
     return m.select(*by, "n1", "n0", d["pooled_std"].alias("pooled_std"), d["cohens_d"].alias("cohens_d"))
 
 
+def report_cohorts() -> list[tuple[str, Column]]:
+    """Names and conditions of the 14 cohorts, over the flag columns of ``moderation_flags``."""
+    return [
+        *[(column_name(c), F.col(column_name(c))) for c in CATEGORIES],
+        ("All Conversations", F.lit(True)),
+        ("Toxic Conversations", F.col("flagged") == F.lit(True)),
+        ("Non-Toxic Conversations", F.col("flagged") == F.lit(False)),
+    ]
+
+
 def sentiment_by_category(df: DataFrame, score: str = "sentiment_score") -> DataFrame:
     """Mean score of 14 overlapping cohorts in one pass over the data.
 
@@ -78,12 +88,7 @@ def sentiment_by_category(df: DataFrame, score: str = "sentiment_score") -> Data
     An empty cohort keeps its row with a NULL mean.
     """
     s = F.col(score)
-    cohorts = [(column_name(c), F.col(column_name(c))) for c in CATEGORIES]
-    cohorts += [
-        ("All Conversations", F.lit(True)),
-        ("Toxic Conversations", F.col("flagged") == F.lit(True)),
-        ("Non-Toxic Conversations", F.col("flagged") == F.lit(False)),
-    ]
+    cohorts = report_cohorts()
     wide = df.agg(*[F.avg(F.when(cond, s)).alias(f"c{i}") for i, (_, cond) in enumerate(cohorts)])
     pairs = F.array(
         *[F.struct(F.col(f"c{i}").alias("avg_sentiment"), F.lit(name).alias("category"))

@@ -114,6 +114,72 @@ def classify_by_prompts(df: DataFrame, text: str, scorer: Callable, topics: tupl
     ).drop("_p")
 
 
+# Words of a text that fit into a prompt beside the topic sentence.
+PIECE_WORDS = 350
+# Topics whose scores differ by no more than this tie.
+TIE = 1e-9
+
+_find_words = re.compile("[a-z]+").findall
+
+
+def _weighted_scores(texts: list[str | None], scorer: Callable, topics: tuple[str, ...], piece_words: int,
+                     batch_size: int) -> list[tuple[int, list[float]] | None]:
+    """Number of pieces and topic scores of each text. Prompts of all texts share the model's batches."""
+    sums = [None if text is None else np.zeros(len(topics) + 1) for text in texts]
+    pieces = [0] * len(texts)
+    waiting: list[tuple[int, int, int, str]] = []
+
+    def score() -> None:
+        logits = np.asarray(scorer([prompt for *_, prompt in waiting]), dtype=float)
+        if logits.shape != (len(waiting), 2):
+            raise ValueError(f"a prompt scorer has two outputs per prompt, not an array of {logits.shape}")
+        for (row, topic, size, _), probability in zip(waiting, _softmax(logits)[:, 1]):
+            sums[row][topic] += size * probability
+        waiting.clear()
+
+    for row, text in enumerate(texts):
+        words = _find_words(text or "")
+        for start in range(0, len(words), piece_words):
+            piece = words[start : start + piece_words]
+            pieces[row] += 1
+            sums[row][-1] += len(piece)
+            for number, topic in enumerate(topics):
+                waiting.append((row, number, len(piece), PROMPT_TEMPLATE % (" ".join(piece), topic)))
+                if len(waiting) == batch_size:
+                    score()
+    if waiting:
+        score()
+    return [None if total is None else (count, (total[:-1] / total[-1] if total[-1] else np.full(len(topics), 0.5)).tolist())
+            for count, total in zip(pieces, sums)]
+
+
+def classify_whole_texts(df: DataFrame, text: str, scorer: Callable, topics: tuple[str, ...] = PROMPT_TOPICS,
+                         piece_words: int = PIECE_WORDS, batch_size: int = 64) -> DataFrame:
+    """Topic of texts of any length by one prompt per topic and piece; adds ``pieces, predicted_topic, top_score``.
+
+    A text's words (a-z, lower-cased) are cut into pieces that fit into the model's input with the topic
+    sentence, so no word and no topic is lost. A topic scores the mean of its prompts' class-1
+    probabilities, weighted by the pieces' words. Of topics that tie, the first wins. A text without
+    words has no pieces and scores 0.5; NULL gives NULL. ``scorer`` is any model
+    that returns two outputs per prompt; other outputs are refused.
+    """
+
+    @F.pandas_udf("struct<pieces:int, scores:array<double>>")
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            found = _weighted_scores(texts.tolist(), scorer, topics, piece_words, batch_size)
+            yield pd.DataFrame([row or (None, None) for row in found], columns=["pieces", "scores"]).astype({"pieces": "Int32"})
+
+    found = df.withColumn("_found", scored.asNondeterministic()(F.lower(F.col(text))))
+    top = F.array_max("_found.scores")
+    first = F.array_position(F.transform("_found.scores", lambda score: score >= F.array_max("_found.scores") - TIE), F.lit(True))
+    return found.withColumns({
+        "pieces": F.col("_found.pieces"),
+        "predicted_topic": F.get(F.lit(list(topics)), first.cast("int") - 1),
+        "top_score": top,
+    }).drop("_found")
+
+
 class LinearTextModel:
     """A token-weight model: logits are per-topic sums of the weights of the
     text's a-z tokens. Built from a (token, topic, weight) table."""
@@ -140,10 +206,12 @@ class LinearTextModel:
 
 class LinearPromptScorer:
     """A two-class prompt scorer over a ``LinearTextModel``: the class-1 logit of
-    '<text> This text is about <topic>.' is the text's weight sum for that topic."""
+    '<text> This text is about <topic>.' is the text's weight sum for that topic,
+    or with ``per_word`` the sum divided by the text's words."""
 
-    def __init__(self, model: LinearTextModel):
+    def __init__(self, model: LinearTextModel, per_word: bool = False):
         self.model = model
+        self.per_word = per_word
         self.index = {t: i for i, t in enumerate(model.topics)}
 
     def __call__(self, prompts: list[str]) -> np.ndarray:
@@ -154,4 +222,6 @@ class LinearPromptScorer:
             cols.append(self.index.get(topic.rstrip("."), -1))
         logits = self.model(texts)
         pos = np.array([logits[i, c] if c >= 0 else 0.0 for i, c in enumerate(cols)])
+        if self.per_word:
+            pos = pos / [max(len(text.split()), 1) for text in texts]
         return np.stack([np.zeros_like(pos), pos], axis=1)

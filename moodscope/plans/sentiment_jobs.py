@@ -14,6 +14,7 @@ from moodscope.functions.text import joined_text, utc_day
 from moodscope.operators import cohorts
 from moodscope.operators.corpus import character_count, filter_language, with_conversation_text
 from moodscope.operators.moderation import filter_category, moderation_flags, verdict_rows
+from moodscope.operators.phrases import modifier_phrases, score_phrases
 from moodscope.operators.sentiment import context_sentiment as context_rules
 from moodscope.operators.sentiment import (
     conversation_sentiment,
@@ -51,6 +52,14 @@ def score_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _persisted(spark, scored, data_dir, "scored_messages")
 
 
+def phrase_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of English conversations with phrases of negators and degree words that override their single words."""
+    lex = common.lexicon(spark, data_dir)
+    phrases = modifier_phrases(lex, read_table(spark, data_dir, "sentiment_modifiers"))
+    corpus = common.slim_corpus(spark, data_dir, text=True, english=True, moderation=False)
+    return score_phrases(corpus, "full_conversation_text", lex, phrases).select("conversation_id", "phrases", SCORE)
+
+
 def score_text_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon sentiment of every labelled text."""
     samples = read_table(spark, data_dir, "topic_samples")

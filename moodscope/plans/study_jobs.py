@@ -18,6 +18,7 @@ from moodscope.functions.flags import any_true, conversation_flag
 from moodscope.functions.text import code_points, joined_text
 from moodscope.operators import cohorts
 from moodscope.operators.moderation import verdict_rows
+from moodscope.operators.regression import clustered_least_squares
 from moodscope.operators.sentiment import score_sentiment
 from moodscope.plans import common
 from moodscope.sources.io import materialize
@@ -151,3 +152,13 @@ def sentiment_around_first_flag(spark: SparkSession, data_dir: str) -> DataFrame
     return score_sentiment(messages, "content", common.lexicon(spark, data_dir)).groupBy("offset", "role").agg(
         F.count("*").alias("messages"), F.count(SCORE).alias("scored"), F.avg(SCORE).alias("mean_sentiment")
     )
+
+
+def clustered_flag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment gap of flagged conversations in the wide export, adjusted for text length, with standard
+    errors that allow for clients who send many conversations."""
+    english = common.wide(spark, data_dir).where(F.col("language") == "English").select(
+        "client_hash", conversation_flag().alias("flag"), joined_text("conversation").alias("text"))
+    scored = score_sentiment(english.where("flag is not null and text != ''"), "text", common.lexicon(spark, data_dir))
+    terms = {"intercept": F.lit(1), "flagged": F.col("flag").cast("int"), "log_characters": F.log(code_points("text"))}
+    return clustered_least_squares(scored, SCORE, terms, "client_hash").withColumnRenamed("clusters", "clients")

@@ -15,6 +15,7 @@ from moodscope.operators.topics import (
     classify_by_prompts,
     classify_linear,
     classify_topics,
+    classify_whole_texts,
 )
 from moodscope.plans import common
 from moodscope.schema import PROMPT_TOPICS, TOPICS
@@ -103,3 +104,14 @@ def classify_by_prompts_model(spark: SparkSession, data_dir: str) -> DataFrame:
     scorer = LinearPromptScorer(LinearTextModel.from_table(_weights(spark, data_dir), TOPICS))
     out = classify_by_prompts(_samples(spark, data_dir), "text", scorer, PROMPT_TOPICS)
     return out.select("sample_id", "predicted_topic")
+
+
+def prompt_topics_whole_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic of every English conversation, whatever its length, by prompts over all of its pieces.
+
+    The model is a stand-in: the mean weight of a prompt's words for its topic.
+    """
+    model = LinearPromptScorer(LinearTextModel.from_table(_weights(spark, data_dir), PROMPT_TOPICS), per_word=True)
+    corpus = common.slim_corpus(spark, data_dir, text=True, english=True, moderation=False)
+    found = classify_whole_texts(corpus, "full_conversation_text", model)
+    return found.select("conversation_id", "pieces", "predicted_topic", "top_score")

@@ -7,8 +7,10 @@ import math
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from moodscope.operators.corpus import merge_corpora
+from moodscope.operators.regression import clustered_least_squares
 from moodscope.plans import study_jobs
 from moodscope.plans.corpus_jobs import merge_shards
 from moodscope.schema import CATEGORIES
@@ -99,3 +101,41 @@ def test_shard_lists_are_merged_whole_or_not_at_all(spark, chats, tmp_path):
     with pytest.raises(AnalysisException):
         merge_shards(spark, lists[0][:1], [f"{tmp_path}/missing"], f"{tmp_path}/corpus")
     assert spark.read.parquet(f"{tmp_path}/corpus").count() == 7
+
+
+def test_clustered_errors_follow_the_formula(spark):
+    import numpy as np
+
+    random = np.random.default_rng(5)
+    rows = [(float(y), float(x), f"c{c}" if c else None) for y, x, c in zip(random.normal(size=60), random.normal(size=60), random.integers(0, 6, 60))]
+    rows += [(None, 1.0, "c1"), (1.0, None, "c1")]
+    table = spark.createDataFrame(rows, "y double, x double, c string")
+    terms = {"intercept": F.lit(1), "slope": F.col("x")}
+    found = {row.term: row for row in clustered_least_squares(table, "y", terms, "c").collect()}
+
+    cases = [(y, x, c or i) for i, (y, x, c) in enumerate(rows) if y is not None and x is not None]
+    y, X = np.array([case[0] for case in cases]), np.array([[1, case[1]] for case in cases])
+    inverse = np.linalg.inv(X.T @ X)
+    beta = inverse @ X.T @ y
+    clusters = {case[2] for case in cases}
+    sums = [sum((yi - xi @ beta) * xi for yi, xi, case in zip(y, X, cases) if case[2] == name) for name in clusters]
+    n, groups = len(cases), len(clusters)
+    variance = groups / (groups - 1) * (n - 1) / (n - 2) * inverse @ sum(np.outer(u, u) for u in sums) @ inverse
+    for i, name in enumerate(terms):
+        assert tuple(found[name])[1:3] == (pytest.approx(beta[i]), pytest.approx(variance[i, i] ** 0.5))
+        assert (found[name].cases, found[name].clusters) == (n, groups)
+        assert found[name].t == pytest.approx(beta[i] / variance[i, i] ** 0.5) and 0 <= found[name].p_value <= 1
+    for dependent in ({"a": F.lit(2), "b": F.lit(3)}, {"a": F.lit(1), "b": F.lit(0)}):
+        assert {tuple(row)[1:5] for row in clustered_least_squares(table, "y", dependent, "c").collect()} == {(None,) * 4}
+    assert {tuple(row)[1:] for row in clustered_least_squares(table.limit(0), "y", terms, "c").collect()} == {(None, None, None, None, 0, 0)}
+
+
+def test_three_clients_by_hand(spark):
+    # Means 1 and 3 of two pairs; the clients' residuals add up to 1, 0 and -1 (unflagged, both, flagged).
+    rows = [(0.0, 0, "a"), (2.0, 0, "b"), (2.0, 1, "b"), (4.0, 1, "c")]
+    table = spark.createDataFrame(rows, "y double, f int, c string")
+    found = {row.term: row for row in clustered_least_squares(table, "y", {"intercept": F.lit(1), "flagged": F.col("f")}, "c").collect()}
+    # u = (-1, 0), (0, -1), (1, 1), so B * M * B is [[0.5, -0.75], [-0.75, 1.5]]; c is 3/2 * 3/2.
+    assert (found["intercept"].estimate, found["flagged"].estimate) == (pytest.approx(1), pytest.approx(2))
+    assert found["intercept"].std_error == pytest.approx(math.sqrt(9 / 4 * 0.5))
+    assert found["flagged"].std_error == pytest.approx(math.sqrt(9 / 4 * 1.5))
