@@ -40,7 +40,8 @@ def test_phrases_match_word_by_word(spark, data_root):
 
 def test_notices_are_found_whole_with_changes_and_not_in_pieces(spark):
     notices = [notice for _, notice, _ in NOTICES]
-    changed = [re.sub(r"^(\w+) ", r"zzz ", notice) for notice in notices]
+    free = [next(word for word in notice.split() if word not in " ".join(keys).split()) for _, notice, keys in NOTICES]
+    changed = [re.sub(rf"\b{word}\b", "zzz", notice, count=1) for word, notice in zip(free, notices)]
     shuffled = [" ".join(sorted(notice.split(), key=len)) for notice in notices]
     texts = [f"{'word ' * i}{text.upper()}. more" for i, text in enumerate(notices + changed + shuffled)]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
