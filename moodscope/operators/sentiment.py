@@ -8,10 +8,25 @@ Each text is scored where it is read, without a shuffle (see
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodscope.functions.sentiment import bounded_rows, lexicon_score, lexicon_values, lookup_map, normalize
+from moodscope.functions.sentiment import (
+    MAX_LOOKUP_ENTRIES,
+    NORMALIZATION_ALPHA,
+    bounded_rows,
+    lexicon_score,
+    lexicon_values,
+    lookup_map,
+    normalize,
+)
 from moodscope.operators.corpus import explode_messages, filter_language, with_conversation_text
 
 
@@ -24,12 +39,17 @@ def lexicon_column(lexicon: DataFrame, token: str = "token", valence: str = "val
     return lookup_map(lexicon, token, valence)
 
 
-def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score") -> DataFrame:
-    """Add the lexicon sentiment of column ``text`` as ``out`` (double in [-1, 1])."""
-    return df.withColumn(out, lexicon_score(F.col(text), lexicon_values(lexicon)))
+def score_sentiment(df: DataFrame, text: str, lexicon: DataFrame, out: str = "sentiment_score",
+                    max_words: int = MAX_LOOKUP_ENTRIES) -> DataFrame:
+    """Add the lexicon sentiment of column ``text`` as ``out`` (double in [-1, 1]).
+
+    The lexicon travels to every worker, so one of more than ``max_words`` rows is refused.
+    """
+    return df.withColumn(out, lexicon_score(F.col(text), lexicon_values(lexicon, max_rows=max_words)))
 
 
-def conversation_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | None = "English") -> DataFrame:
+def conversation_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | None = "English",
+                           max_words: int = MAX_LOOKUP_ENTRIES) -> DataFrame:
     """Score each conversation's joined text once.
 
     Keeps every input column and adds ``full_conversation_text`` and
@@ -38,10 +58,11 @@ def conversation_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str
     """
     df = filter_language(corpus, language) if language is not None else corpus
     df = with_conversation_text(df)
-    return score_sentiment(df, "full_conversation_text", lexicon)
+    return score_sentiment(df, "full_conversation_text", lexicon, max_words=max_words)
 
 
-def message_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | None = "English") -> DataFrame:
+def message_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | None = "English",
+                      max_words: int = MAX_LOOKUP_ENTRIES) -> DataFrame:
     """One row per message with its 0-based ``message_index`` and its score.
 
     A NULL message element keeps its row, with a NULL score.
@@ -50,10 +71,79 @@ def message_sentiment(corpus: DataFrame, lexicon: DataFrame, language: str | Non
     rows = explode_messages(df)
     return rows.withColumn(
         "sentiment_score",
-        lexicon_score(F.col("conversation").getField("content"), lexicon_values(lexicon)),
+        lexicon_score(F.col("conversation").getField("content"), lexicon_values(lexicon, max_rows=max_words)),
     )
 
 
+# What a sentiment analyser returns for a text: shares of negative, neutral and positive words, and a score.
+MEASURES = ("neg", "neu", "pos", "compound")
+
+_find_words = re.compile("[a-z]+").findall
+
+
+def analyse_texts(df: DataFrame, text: str, analyser: Callable[[list[str]], np.ndarray]) -> DataFrame:
+    """Add ``neg, neu, pos`` and ``compound`` from any analyser.
+
+    ``analyser`` is called with a list of texts and returns four numbers for each; anything else is
+    refused. It travels to every worker. NULL and '' are not analysed and get NULLs.
+    """
+
+    @F.arrow_udf("struct<neg:double, neu:double, pos:double, compound:double>")
+    def analysed(texts: pa.Array) -> pa.Array:
+        values = texts.to_pylist()
+        known = [i for i, value in enumerate(values) if value]
+        found = np.full((len(values), len(MEASURES)), np.nan)
+        if known:
+            scores = np.asarray(analyser([values[i] for i in known]), dtype=float)
+            if scores.shape != (len(known), len(MEASURES)):
+                raise ValueError(f"an analyser returns {len(MEASURES)} numbers per text, not an array of {scores.shape}")
+            found[known] = scores
+        return pa.StructArray.from_arrays([pa.array(column, from_pandas=True) for column in found.T.copy()], list(MEASURES))
+
+    staged = df.withColumn("_found", analysed.asNondeterministic()(F.col(text)))
+    return staged.withColumns({name: F.col(f"_found.{name}") for name in MEASURES}).drop("_found")
+
+
+class LexiconAnalyser:
+    """An analyser that weighs words by a lexicon. A word of valence v counts 1 + |v| for its side."""
+
+    def __init__(self, values: dict[str, float]):
+        self.values = values
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        found = []
+        for text in texts:
+            valences = [self.values.get(word, 0.0) for word in _find_words(text.lower())]
+            total = round(math.fsum(valences), 9)
+            sides = [sum(1 - v for v in valences if v < 0), valences.count(0.0), sum(1 + v for v in valences if v > 0)]
+            found.append([side / (sum(sides) or 1) for side in sides] + [total / math.sqrt(total * total + NORMALIZATION_ALPHA)])
+        return np.array(found)
+
+
+def word_influence(df: DataFrame, text: str, lexicon: DataFrame, max_words: int = MAX_LOOKUP_ENTRIES) -> DataFrame:
+    """Add ``sentiment_score`` and ``words``: each lexicon word of the text with the change of the
+    score if the word were missing from the lexicon."""
+    values = lexicon_values(lexicon, max_rows=max_words)
+
+    def score(total: float) -> float:
+        total = round(total, 9)
+        return total / math.sqrt(total * total + NORMALIZATION_ALPHA)
+
+    @F.arrow_udf("struct<score:double, words:array<struct<token:string, change:double>>>")
+    def found(texts: pa.Array) -> pa.Array:
+        rows = []
+        for value in texts.to_pylist():
+            counts = Counter(word for word in _find_words(value or "") if word in values)
+            total = math.fsum(values[word] * n for word, n in counts.items())
+            words = [{"token": word, "change": score(total - values[word] * n) - score(total)} for word, n in counts.items()]
+            rows.append({"score": score(total) if value else None, "words": words})
+        kind = pa.struct([("score", pa.float64()), ("words", pa.list_(pa.struct([("token", pa.string()), ("change", pa.float64())])))])
+        return pa.array(rows, kind)
+
+    staged = df.withColumn("_found", found.asNondeterministic()(F.lower(F.col(text))))
+    return staged.withColumns({"sentiment_score": F.col("_found.score"), "words": F.col("_found.words")}).drop("_found")
+
+
 # Context rules: constants of the rule-based scorer.
 CAPS_BOOST = 0.733
 BOOSTER_DISTANCE_WEIGHTS = (1.0, 0.95, 0.9)

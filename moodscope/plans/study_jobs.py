@@ -10,18 +10,21 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions import stats as S
 from moodscope.functions.flags import any_true, conversation_flag
-from moodscope.functions.text import code_points, joined_text
+from moodscope.functions.sentiment import lexicon_values
+from moodscope.functions.text import code_points, joined_text, utc_day
 from moodscope.operators import cohorts
+from moodscope.operators.corpus import filter_language, with_conversation_text
+from moodscope.operators.deliveries import record_delivery
 from moodscope.operators.moderation import verdict_rows
 from moodscope.operators.regression import clustered_least_squares
-from moodscope.operators.sentiment import score_sentiment
+from moodscope.operators.sentiment import MEASURES, LexiconAnalyser, analyse_texts, score_sentiment, word_influence
 from moodscope.plans import common
-from moodscope.sources.io import materialize
+from moodscope.sources.io import materialize, output_dir, write_corpus
 
 SCORE = "sentiment_score"
 MOMENTS = ("n1", "m1", "v1", "n0", "m0", "v0")
@@ -162,3 +165,92 @@ def clustered_flag_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_sentiment(english.where("flag is not null and text != ''"), "text", common.lexicon(spark, data_dir))
     terms = {"intercept": F.lit(1), "flagged": F.col("flag").cast("int"), "log_characters": F.log(code_points("text"))}
     return clustered_least_squares(scored, SCORE, terms, "client_hash").withColumnRenamed("clusters", "clients")
+
+
+def deliver_shard(shard_rows: DataFrame, lexicon: DataFrame, log: str, delivery: int, source: str, shard: int) -> None:
+    """Score one shard of either export and record what its English verdict rows add to the study.
+
+    ``operators.deliveries.compare_after_each_delivery`` reads the log.
+    """
+    scored = score_sentiment(with_conversation_text(filter_language(shard_rows)), "full_conversation_text", lexicon)
+    record_delivery(verdict_rows(scored, (SCORE,)), SCORE, "is_flagged", log, delivery, source, shard)
+
+
+def compare_measures(spark: SparkSession, data_dir: str, analyser, path: str) -> DataFrame:
+    """Flagged against unflagged verdict rows by each value that a sentiment analyser gives a conversation.
+
+    The scored English conversations are written to ``path`` first, over any earlier output.
+    """
+    corpus = with_conversation_text(filter_language(common.corpus(spark, data_dir)))
+    write_corpus(analyse_texts(corpus, "full_conversation_text", analyser), path)
+    columns = []
+    for name in MEASURES:
+        both = S.group_moments(F.col(name), F.col("is_flagged"), "1") + S.group_moments(F.col(name), ~F.col("is_flagged"), "0")
+        columns.append(F.struct(F.lit(name).alias("measure"), *[moment.alias(key) for moment, key in zip(both, MOMENTS)]))
+    moments = verdict_rows(spark.read.parquet(path), MEASURES).agg(F.array(*columns).alias("rows")).select(F.inline("rows"))
+    welch, cohen = S.welch(*map(F.col, MOMENTS)), S.cohens_d(*map(F.col, MOMENTS))
+    return moments.select("measure", "n1", "n0", F.col("m1").alias("mean1"), F.col("m0").alias("mean0"),
+                          *[welch[name].alias(name) for name in ("t", "dof", "p_value")], cohen["cohens_d"].alias("cohens_d"))
+
+
+def study_with_own_analyser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comparison with an analyser of one's own; here it is one that weighs words by the lexicon."""
+    analyser = LexiconAnalyser(lexicon_values(common.lexicon(spark, data_dir)))
+    return compare_measures(spark, data_dir, analyser, output_dir(spark, data_dir, "own_analyser/scored_conversations"))
+
+
+def lexicon_word_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentiment gap of flagged English conversations, and what it would be without each lexicon word.
+
+    Texts are read once: each names its lexicon words and how its score would change without them.
+    """
+    words = common.lexicon(spark, data_dir)
+    corpus = common.slim_corpus(spark, data_dir, text=True, english=True).select("full_conversation_text", conversation_flag().alias("flag"))
+    rows = word_influence(corpus.where("flag is not null"), "full_conversation_text", words)
+    rows = materialize(rows.where(f"{SCORE} is not null").select("flag", SCORE, "words"))
+
+    flag, score = F.col("flag"), F.col(SCORE)
+    groups = rows.agg(F.count(F.when(flag, 1)).alias("n1"), F.count(F.when(~flag, 1)).alias("n0"),
+                      (F.avg(F.when(flag, score)) - F.avg(F.when(~flag, score))).alias("gap")).first()
+    found = rows.select("flag", F.inline("words")).groupBy("token").agg(
+        F.count("*").alias("conversations"), F.count(F.when(flag, 1)).alias("flagged_conversations"),
+        F.sum(F.when(flag, F.col("change"))).alias("change1"), F.sum(F.when(~flag, F.col("change"))).alias("change0"))
+    gap = F.lit(groups.gap).cast("double")
+    change = [F.coalesce(F.try_divide(f"change{group}", F.lit(groups[f"n{group}"])), F.lit(0.0)) for group in "10"]
+    return words.select("token").distinct().join(found, "token", "left").select(
+        "token", *[F.coalesce(name, F.lit(0)).alias(name) for name in ("conversations", "flagged_conversations")],
+        gap.alias("gap"), (gap + change[0] - change[1]).alias("gap_without"))
+
+
+def _with_next(chats: DataFrame, columns: list[str]) -> DataFrame:
+    """Add ``next``, a struct of ``columns`` of the client's next chat.
+
+    Chats are ordered within each day of a client. Only the first chat of each day is
+    needed to go on from the last one of an earlier day, so a client with very many chats is not sorted in one task.
+    """
+    order = ["start", "conversation_hash"]
+    chats = chats.withColumns({"day": utc_day("start"), "this": F.struct(*columns)})
+    firsts = chats.groupBy("client_hash", "day").agg(F.min_by("this", F.struct(*order)).alias("first"))
+    later = firsts.select("client_hash", "day", F.lead("first").over(Window.partitionBy("client_hash").orderBy("day")).alias("later"))
+    following = F.lead("this").over(Window.partitionBy("client_hash", "day").orderBy(*order))
+    placed = chats.withColumn("following", following).join(later, ["client_hash", "day"])
+    return placed.withColumn("next", F.coalesce("following", "later")).drop("following", "later", "this", "day")
+
+
+def next_chat_after_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag rate and sentiment of clients' next conversations, after flagged and other ones, beside the clients' usual rate."""
+    rows = common.wide(spark, data_dir).where("client_hash is not null and conversation_hash is not null").select(
+        "client_hash", "conversation_hash", "created_at", conversation_flag().alias("flag"),
+        F.when(F.col("language") == "English", joined_text("conversation")).alias("text"))
+    # Ordered so that the largest value decides: true, then unknown, then false.
+    rank = F.when(F.col("flag"), 2).when(F.col("flag").isNull(), 1).otherwise(0)
+    chats = score_sentiment(rows, "text", common.lexicon(spark, data_dir)).groupBy("client_hash", "conversation_hash").agg(
+        F.min("created_at").alias("start"), F.max(rank).alias("rank"), F.max(SCORE).alias("score"))
+    chats = materialize(chats.withColumn("flag", F.when(F.col("rank") != 1, F.col("rank") == 2)))
+    usual = chats.groupBy("client_hash").agg(F.count("flag").alias("known"), F.count_if("flag").alias("flagged"))
+    pairs = _with_next(chats, ["flag", "score"]).where("next is not null").join(usual, "client_hash")
+    others = F.try_divide(F.col("flagged") - F.coalesce(F.col("flag").cast("int"), F.lit(0)), F.col("known") - F.col("flag").isNotNull().cast("int"))
+    return pairs.groupBy(F.col("flag").alias("flagged")).agg(
+        F.count("*").alias("pairs"), _rate(F.col("next.flag")).alias("next_flag_rate"),
+        F.avg(F.when(F.col("next.flag").isNotNull(), others)).alias("usual_flag_rate"),
+        F.count("next.score").alias("scored"), F.avg("next.score").alias("next_sentiment"))
