@@ -41,8 +41,7 @@ WORD_ENDS = (0.0, NOISE, 3 * NOISE)
 # Least log probability that a word ends after its first letter, for that letter to count as a common word.
 LONE_LETTER = -4.0
 TRAINING_ROWS = 8000
-PREFIXES = (4, 5, 6)
-MAX_FEATURES = 200_000
+PREFIXES = (5, 6, 7, 8, 9)
 MIN_TOXIC_DOCUMENTS = 3
 STRONGEST = 3
 TOXIC_PROBABILITY = 0.7
@@ -53,14 +52,16 @@ LETTERS = 64
 PUNCTUATION = "\"'.,;:?!()[]{}<>|*#%&$-_~"
 NEVER_LETTERS = "".join(sign for sign in PUNCTUATION if sign not in LOOK_ALIKES)
 
-# Three or more single letters, or signs for letters, with separators between them
-# and punctuation around them. The first pattern finds quickly whether a text has any.
+# Single letters, or signs for letters, with separators between them. The first
+# pattern finds quickly whether a text has any. The second takes a whole run at once and
+# never gives a part of it back, so that its time grows with the text only.
 LETTER = r"(?:[^\W_]|[@$€|!+(])"
 GAP = r"[ .\-_*~]{1,3}"
 has_single_letters = re.compile(r"[ .\-_*~][^ .\-_*~]" + GAP + r"[^ .\-_*~](?![^\W_])").search
-spaced_out = re.compile(
-    rf"(?<![^\s\"'\[{{(*_~])(?=.[ .\-_*~])({LETTER}(?:{GAP}{LETTER})+{GAP}(?:[^\W_]|[@$€|+]))[^\w\s]*(?!\S)"
-)
+letter_runs = re.compile(rf"(?<![^\s\"'\[{{(*_~])(?=.[ .\-_*~]){LETTER}(?:{GAP}{LETTER})++").finditer
+single_letters = re.compile(LETTER).finditer
+# What may follow a run: punctuation, then a blank or the end.
+closes = re.compile(r"[^\w\s]*+(?!\S)").match
 gaps = re.compile(r"[ .\-_*~]+")
 long_runs = re.compile(r"(.)\1\1+").finditer
 longer_runs = re.compile(r"(.)\1{3,}", re.DOTALL)
@@ -169,6 +170,18 @@ def restore(word: str, model: np.ndarray) -> str:
     return most_likely(choices(), model)
 
 
+def spaced_out(text: str) -> list[str]:
+    """Runs of three or more single letters. Letters at the end that belong to a word are left out."""
+    runs = []
+    for found in letter_runs(text):
+        ends = [letter.end() for letter in single_letters(text, found.start(), found.end())]
+        for end in reversed(ends[2:]):
+            if text[end - 1] not in "!(" and closes(text, end):
+                runs.append(text[found.start() : end])
+                break
+    return runs
+
+
 def join_letters(run: str, model: np.ndarray) -> set[str]:
     """The most likely words behind spaced-out letters.
 
@@ -178,6 +191,9 @@ def join_letters(run: str, model: np.ndarray) -> set[str]:
     if such words are common.
     """
     signs, widths = gaps.split(run), list(map(len, gaps.findall(run)))
+    # As within words, a letter counts three times in a row at most.
+    kept = [place for place, sign in enumerate(signs) if place < 3 or signs[place - 3 : place] != [sign] * 3]
+    signs, widths = [signs[place] for place in kept], [widths[place - 1] for place in kept[1:]]
     least = min(widths)
 
     def choices(end: float, apart: tuple[int, ...]) -> Iterator[list[tuple[str, float]]]:
@@ -228,7 +244,7 @@ def plain_words(text: str, model: np.ndarray, known: dict[str, set[str]]) -> set
     ``known`` remembers restored words between calls."""
     text = without_brackets(text.lower())
     words = set(text.split())
-    runs = spaced_out.findall(text) if has_single_letters(text) else []
+    runs = spaced_out(text) if has_single_letters(text) else []
     plain = {word for run in runs for word in join_letters(run, model)}
     for word in words:
         meant = known.get(word)
@@ -269,7 +285,7 @@ def learn_words(sample: DataFrame, model: np.ndarray) -> dict[str, float]:
     rate = F.log((F.col("t") + 0.5) / (toxic + 1)) - F.log((F.col("c") + 0.5) / (total - toxic + 1))
     error = F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5))
     odds = counts.where(F.col("t") >= MIN_TOXIC_DOCUMENTS).select("part", (rate - 1.6 * error).alias("odds"))
-    rows = odds.where("odds > 0").orderBy(F.desc("odds"), "part").limit(MAX_FEATURES).collect()
+    rows = odds.where("odds > 0").collect()
     return {row.part: row.odds for row in rows}
 
 
@@ -314,8 +330,8 @@ def score(documents: DataFrame, labels: DataFrame, text: str = "text", id_column
     """``doc_id, score, predicted`` for every document.
 
     ``labels`` has ``doc_id`` and ``label`` (1: toxic). At most ``limit`` of its
-    rows are learned from: three of four give the words' odds, the fourth
-    calibrates the score. ``score`` is the probability of toxicity, ``predicted``
+    rows are learned from: the words' odds by three of four calibrate the score on the
+    fourth, then all of them give the odds. ``score`` is the probability of toxicity, ``predicted``
     is 1 from 0.7 on. NULL and empty texts score like texts without any toxic
     word. Without labels of both kinds, all texts get the same score. Rows with
     repeated or NULL ids are scored one by one; further columns are ignored.
@@ -332,6 +348,8 @@ def score(documents: DataFrame, labels: DataFrame, text: str = "text", id_column
         scale = x.std(axis=0) + 1e-6
         weights = logistic.fit(x / scale, np.array([row.label for row in seen], dtype=float), steps=1000)
         weights[:-1] /= scale
+    # The weights are known now, so the odds can come from all rows.
+    measured = text_function(strength(model, learn_words(sample, model)), "array<double>")
     logit = sum((F.col("x")[i] * float(weights[i]) for i in range(3)), F.lit(float(weights[-1])))
     scored = documents.select(F.col(id_column).alias("doc_id"), measured(F.col(text)).alias("x"))
     scored = scored.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))

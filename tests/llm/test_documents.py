@@ -3,7 +3,9 @@
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import product
 from zlib import crc32
 
 import numpy as np
@@ -286,6 +288,33 @@ def test_spaced_out_words_are_told_from_words_of_one_letter(spark):
     assert "cum" not in toxicity.plain_words("s c u m", model, {})
 
 
+def test_lattices_give_the_most_likely_text():
+    random.seed(11)
+    model = np.log(np.random.default_rng(11).dirichlet(np.full(toxicity.LETTERS, 0.2), (toxicity.LETTERS,) * 2) + 1e-9).astype(np.float32)
+    codes = toxicity.letter_codes()
+
+    def likelihood(path):
+        letters = [0, 0, *(int(codes[ord(letter)]) for letter, _ in path if letter), 0]
+        return sum(noise for _, noise in path) + sum(float(model[a, b, c]) for a, b, c in zip(letters, letters[1:], letters[2:]))
+
+    for _ in range(60):
+        places = [[(letter, -random.random()) for letter in random.sample(["a", "b", "c", "é", " ", ""], random.randint(1, 3))] for _ in range(6)]
+        found = toxicity.most_likely(places, model)
+        best = max(product(*places), key=likelihood)
+        assert found == "".join(letter for letter, _ in best)
+
+
+def test_spaced_letters_take_linear_time():
+    # Made up for the test: half a million single letters that end in a word.
+    model = np.zeros((toxicity.LETTERS,) * 3, dtype=np.float32)
+    start = time.monotonic()
+    for text in ("a_" * 500_000 + "azz", "a " * 500_000 + "azz", "a_" * 500_000 + "a"):
+        toxicity.plain_words(text, model, {})
+    assert time.monotonic() - start < 30
+    assert toxicity.spaced_out("so i d i o t! (a.b.c) x y zoo") == ["i d i o t", "a.b.c"]
+    assert toxicity.spaced_out("a_b_cd a b") == []
+
+
 def test_toxicity_of_held_out_documents(spark, sf001, documents):
     rows = toxicity.score_documents(spark, sf001).join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").where("held_out").collect()
     toxic, clean = [[r.score for r in rows if r.toxic == label] for label in (1, 0)]
