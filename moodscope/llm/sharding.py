@@ -2,8 +2,9 @@
 
 Balanced label propagation: every document starts in a shard chosen by its id's
 hash. In each round, every group of linked documents that has no place yet calls
-its members to the shard that holds most of them among those with room. Large
-groups, of which there can only be few, are placed first, one by one. At the end,
+its members to the shard that holds most of them among those with room for it. A
+shard admits large groups one by one, as there can only be few, and small ones by
+hash. Only groups larger than a shard are dealt to several. At the end,
 each shard hands what exceeds its even share to shards that lack documents,
 those without links first. Links are kept as memberships in groups, so a group
 costs one row per member and not one per pair.
@@ -18,7 +19,7 @@ from moodscope.sources.io import materialize, read_table
 
 SHARDS = 24
 ROUNDS = 3
-# Groups with more than this part of a shard's rows are placed one by one.
+# Groups with more than this part of a shard's rows are admitted one by one: at most 400 for each shard.
 LARGE_PART = 1 / 400
 # Part of a shard's room that a round gives away, as the hashes that admit groups may admit some more.
 GIVEN_ROOM = 0.95
@@ -26,21 +27,14 @@ GIVEN_ROOM = 0.95
 BUCKET_ROWS = 50_000
 
 
-def place_large(groups: list[tuple[int, int, dict[int, int]]], room: list[float]) -> list[tuple[int, float, float, int]]:
-    """Places of groups, the largest first: ``link``, the part of its members ``low`` to ``high``, and their shard.
+def deal_out(groups: list[tuple[int, int]], room: list[float]) -> list[tuple[int, float, float, int]]:
+    """Places of groups that no shard can take whole: ``link``, the part of its members ``low`` to ``high``, and their shard.
 
-    ``groups`` are links with their size and members per shard. A group goes to
-    the shard with most of its members among those that can take all of it. If
-    none can, it is dealt to as few as can hold it. ``room`` is updated.
+    ``groups`` are links with their size. Each is dealt to as few shards as can hold it. ``room`` is updated.
     """
     places = []
-    for link, size, there in sorted(groups, key=lambda group: (-group[1], group[0])):
-        fitting = [shard for shard, free in enumerate(room) if free >= size]
-        if fitting:
-            order = [max(fitting, key=lambda shard: (there.get(shard, 0), room[shard]))]
-        else:
-            order = sorted(range(len(room)), key=lambda shard: -room[shard])
-        placed = 0.0
+    for link, size in sorted(groups, key=lambda group: (-group[1], group[0])):
+        order, placed = sorted(range(len(room)), key=lambda shard: -room[shard]), 0.0
         for shard in order:
             taken = size - placed if shard == order[-1] else min(size - placed, max(0.0, room[shard]))
             if taken > 0:
@@ -71,47 +65,63 @@ def any_with_room(room: list[float], number: Column) -> Column:
     return F.coalesce(drawn, F.floor(number * len(room)).cast("int"))
 
 
-def propagate(counts: DataFrame, room: list[float], full: set[int], turn: int) -> DataFrame:
+def propagate(counts: DataFrame, room: list[float], full: set[int], turn: int, large: float) -> DataFrame:
     """One round: ``link, size, target, admitted`` for every group of ``counts``.
 
     ``counts`` has ``link, size, shard, n``: a group's members per shard. The
-    target is the shard with most members among those not ``full``, or any with
-    room if the group has members in none. Among equal shards a hash decides, so
-    that no shard is called to more than others. If more want to enter a shard
-    than it has room for, whole groups are admitted by hash, and the shard counts
+    target is the shard with most members among those with room for the group and not ``full``, or
+    any with room if the group has members in none. Among equal shards a hash decides, so
+    that no shard is called to more than others. Groups of more than ``large`` members enter
+    first, the largest before others, as long as there is room. If more small ones want to enter
+    than there is room for, whole groups are admitted by hash, and the shard counts
     as full: those refused are offered others. ``room`` and ``full`` are updated.
     """
     here = F.struct("n", F.xxhash64("link", "shard").alias("tie"), "shard")
-    best = counts.groupBy("link", "size").agg(F.max(F.when(~F.col("shard").isin(full), here)).alias("best"))
+    fits = ~F.col("shard").isin(full) & (F.col("size") <= by_shard(room, F.col("shard")))
+    best = counts.groupBy("link", "size").agg(F.max(F.when(fits, here)).alias("best"))
     target = F.coalesce(F.col("best.shard"), any_with_room(room, chance("link", F.lit(turn), F.lit("draw"))))
     calls = materialize(best.select("link", "size", target.alias("target")))
-    enter = {row.target: row.n for row in calls.groupBy("target").agg(F.sum("size").alias("n")).collect()}
-    share = [1.0 if enter.get(i, 0) <= free else max(0.0, free) * GIVEN_ROOM / enter[i] for i, free in enumerate(room)]
+
+    entered = []
+    for row in sorted(calls.where(F.col("size") > large).collect(), key=lambda row: (-row["size"], row.link)):
+        if row["size"] <= room[row.target]:
+            room[row.target] -= row["size"]
+            entered.append((row.link,))
+    entered = counts.sparkSession.createDataFrame(entered, "link bigint").withColumn("entered", F.lit(True))
+
+    small = F.col("size") <= large
+    wanted = {row.target: row.n for row in calls.where(small).groupBy("target").agg(F.sum("size").alias("n")).collect()}
+    share = [1.0 if wanted.get(i, 0) <= free else max(0.0, free) * GIVEN_ROOM / wanted[i] for i, free in enumerate(room)]
     full.update(i for i, part in enumerate(share) if part < 1)
-    admitted = chance("link", F.lit(turn)) < by_shard(share, F.col("target"))
-    calls = calls.withColumn("admitted", admitted)
-    for row in calls.where("admitted").groupBy("target").agg(F.sum("size").alias("n")).collect():
+    by_hash = small & (chance("link", F.lit(turn)) < by_shard(share, F.col("target")))
+    calls = materialize(calls.join(F.broadcast(entered), "link", "left").select(
+        "link", "size", "target", F.coalesce("entered", by_hash).alias("admitted")))
+    for row in calls.where("admitted").where(small).groupBy("target").agg(F.sum("size").alias("n")).collect():
         room[row.target] -= row.n
     return calls
 
 
 def place_groups(linked: DataFrame, share: int, shards: int, rounds: int) -> tuple[DataFrame, DataFrame]:
-    """Shards of all groups: a short table of the large ones as ``place_large`` gives it, and ``link, target`` of the others."""
+    """Shards of all groups: a short table of those that no shard had room for, as ``deal_out`` gives it, and
+    ``link, target`` of the others."""
     counts = materialize(linked.groupBy("link", F.col("members").alias("size"), "shard").agg(F.count("*").alias("n")))
-    room = [float(share)] * shards
-    is_large = F.col("size") > share * LARGE_PART
-    large = counts.where(is_large).groupBy("link", "size").agg(F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("there"))
-    places = place_large([tuple(row) for row in large.collect()], room)
-    places = linked.sparkSession.createDataFrame(places, "link bigint, low double, high double, placed int")
-    waiting, full = counts.where(~is_large), {i for i, free in enumerate(room) if free < 1}
+    room, large = [float(share)] * shards, share * LARGE_PART
+
+    def dealt(groups: DataFrame) -> list[tuple[int, float, float, int]]:
+        return deal_out([tuple(row) for row in groups.select("link", "size").distinct().collect()], room)
+
+    places = dealt(counts.where(F.col("size") > share))
+    waiting, full = counts.where(F.col("size") <= share), {i for i, free in enumerate(room) if free < 1}
     settled = waiting.select("link", F.col("shard").alias("target")).limit(0)
     for turn in range(rounds):
         if waiting.isEmpty():
-            return places, settled
-        calls = propagate(waiting, room, full, turn)
+            break
+        calls = propagate(waiting, room, full, turn, large)
         settled = settled.unionByName(calls.where("admitted").select("link", "target"))
         waiting = materialize(waiting.join(calls.where("not admitted").select("link"), "link", "left_semi"))
-    rest = waiting.select("link").distinct()
+    places += dealt(waiting.where(F.col("size") > large))
+    rest = waiting.where(F.col("size") <= large).select("link").distinct()
+    places = linked.sparkSession.createDataFrame(places, "link bigint, low double, high double, placed int")
     return places, settled.unionByName(rest.select("link", any_with_room(room, chance("link")).alias("target")))
 
 
@@ -180,7 +190,7 @@ def balanced_shards(documents: DataFrame, text: str = "text", id_column: str = "
     Documents with equal texts are linked. Row counts of the shards differ by
     one at most; slots number a shard's rows from 0 without gaps. ``size`` is
     the text's UTF-8 bytes plus 8. Groups stay together as far as shards have
-    room; one that no shard can take is dealt to as few as can hold it. NULL
+    room; one larger than a shard is dealt to as few as can hold it. NULL
     texts count as empty and are linked to each other. Repeated rows and rows with a NULL id
     are placed like any other; further columns are ignored.
     """

@@ -10,6 +10,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moodscope.llm import (
     byte_pairs,
@@ -201,12 +202,27 @@ def test_several_large_groups_stay_whole_while_shards_have_room(spark):
     assert [len(found) for found in shards.values()] == [1] * 792
 
 
+def test_groups_move_to_where_most_of_their_members_are(spark, monkeypatch):
+    # One shard per document to begin with; a group that fits is never placed by size alone.
+    monkeypatch.setattr(sharding, "deal_out", lambda groups, room: [] if not groups else pytest.fail("dealt out"))
+    texts = [f"copy {i % 40}" for i in range(240)] + [f"single {i}" for i in range(360)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    started = {row.doc_id: row.shard for row in docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.xxhash64("text")), F.lit(4)).alias("shard")).collect()}
+    members, ends = defaultdict(Counter), defaultdict(set)
+    for row in sharding.balanced_shards(docs, shards=4).collect():
+        if "copy" in texts[row.doc_id]:
+            members[texts[row.doc_id]][started[row.doc_id]] += 1
+            ends[texts[row.doc_id]].add(row.shard)
+    assert all(len(shards) == 1 for shards in ends.values())
+    assert all(members[text][min(shards)] == max(members[text].values()) for text, shards in ends.items())
+
+
 def test_small_groups_that_a_shard_refuses_are_offered_others(spark):
     # Groups of two, all of whose members start in the first of four shards.
     counts = spark.createDataFrame([(i, 2, 0, 2) for i in range(4000)], "link long, size long, shard int, n long")
     room, full, waiting, placed = [2000.0] * 4, set(), counts, Counter()
     for turn in range(3):
-        calls = sharding.propagate(waiting, room, full, turn)
+        calls = sharding.propagate(waiting, room, full, turn, large=2)
         placed.update(row.target for row in calls.where("admitted").collect())
         waiting = waiting.join(calls.where("not admitted").select("link"), "link", "left_semi")
     assert sum(placed.values()) > 3600 and max(placed.values()) < 1100
