@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,23 +106,17 @@ def format_chats(tables: list[DataFrame]) -> DataFrame:
     """
     turns = reduce(DataFrame.unionByName, tables)
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("<|n|>")), F.lit("\n"))
-    written = turns.select("conv_id", F.struct(
-        "row_order", "position", "role", "text", head.alias("head"), escape(F.col("text")).alias("body")).alias("turn"))
-    chats = written.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    chats = chats.withColumn("formatted", F.array_join(
-        F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END + "\n"))), ""))
-    # Starts and ends of learned texts: lengths are summed while the list is walked once.
-    zero = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
-
-    def walk(state: Column, t: Column) -> Column:
-        start = state["at"] + F.length(t["head"])
-        span = F.array(F.struct(start.alias("start"), F.length(t["body"]).alias("length")))
-        return F.struct(
-            (start + F.length(t["body"]) + len(END) + 1).alias("at"),
-            F.when(t["role"] == LEARNED_ROLE, F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"),
-        )
-
-    return chats.select("conv_id", "formatted", F.aggregate("turns", zero, walk, lambda state: state["spans"]).alias("learned"))
+    written = turns.withColumns({"head": head, "body": escape(F.col("text"))})
+    # Where each turn starts: a running sum, so that a long conversation costs no more for each turn.
+    before = Window.partitionBy("conv_id").orderBy("row_order", "position", "role", "text").rowsBetween(Window.unboundedPreceding, -1)
+    size = F.length("head") + F.length("body") + len(END) + 1
+    placed = written.withColumn("start", F.coalesce(F.sum(size).over(before), F.lit(0)).cast("int"))
+    turn = F.struct("row_order", "position", "role", "text", "start", "head", "body")
+    chats = placed.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    learned = F.transform(F.filter("turns", lambda t: t["role"] == LEARNED_ROLE), lambda t: F.struct(
+        (t["start"] + F.length(t["head"])).alias("start"), F.length(t["body"]).alias("length")))
+    lines = F.transform("turns", lambda t: F.concat(t["head"], t["body"], F.lit(END + "\n")))
+    return chats.select("conv_id", F.array_join(lines, "").alias("formatted"), learned.alias("learned"))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -136,8 +130,17 @@ def read_turns(formatted: Column) -> Column:
 
 
 def read_learned(formatted: Column, learned: Column) -> Column:
-    """All text under the loss mask, as it was before it was escaped."""
-    return F.array_join(F.transform(learned, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["length"]))), "")
+    """All text under the loss mask, as it was before it was escaped.
+
+    Spans are cut from four bytes per character, where any place is reached at once.
+    """
+
+    def under_mask(units: Column) -> Column:
+        spans = F.transform(learned, lambda s: F.decode(F.substr(units, 4 * s["start"] + 1, 4 * s["length"]), "UTF-32"))
+        return F.array_join(F.transform(spans, unescape), "")
+
+    # A lambda's argument is computed once, not once for every span.
+    return F.get(F.transform(F.array(F.encode(formatted, "UTF-32")), under_mask), F.lit(0))
 
 
 def digest_chats(chats: DataFrame) -> DataFrame:
