@@ -19,11 +19,11 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodscope.llm.batches import byte_runs, text_function
-from moodscope.llm.samples import held_out, sample_each_label
+from moodscope.llm.samples import first_of_each, held_out, sample_each_label
 from moodscope.sources.io import read_table
 
 UNDETERMINED = "und"
@@ -35,14 +35,13 @@ FEATURE_BUCKETS = 1 << 15
 AFFIX_LETTERS = 4
 REMEMBERED_WORDS = 400_000
 TRAINING_STEPS = 40
-find_words = re.compile(r"[^\W\d_]+").findall
+# Longer runs of letters, as in scripts without blanks, are cut into several words.
+WORD_LETTERS = 64
+find_words = re.compile(rf"[^\W\d_]{{1,{WORD_LETTERS}}}").findall
 
 
 def word_features(word: str, lexicon: dict[str, list[int]]) -> list[int]:
-    """Hashed prefixes, suffixes and trigrams of a word, and its lexicon entries.
-
-    Of words over 64 letters, which no language has, the ends count."""
-    word = word if len(word) <= 64 else word[:32] + word[-32:]
+    """Hashed prefixes, suffixes and trigrams of a word, and its lexicon entries."""
     padded = f"<{word}>"
     ends = min(AFFIX_LETTERS, len(word)) + 1
     names = {padded[:i + 1] for i in range(1, ends)} | {padded[-i - 1 :] for i in range(1, ends)}
@@ -140,9 +139,8 @@ def common_words(documents: DataFrame, size: int = LEXICON_WORDS) -> list[tuple[
 
     rows = documents.select("lang", "text").dropna().mapInArrow(count, "lang string, word string, n bigint")
     totals = rows.groupBy("lang", "word").agg(F.sum("n").alias("n"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = totals.withColumn("place", place).where(F.col("place") <= size)
-    return [(row.lang, row.word) for row in top.orderBy("lang", "place").collect()]
+    top = first_of_each(totals, "lang", [F.desc("n"), F.col("word")], size, spread_by="word")
+    return [(row.lang, row.word) for row in top.orderBy("lang", F.desc("n"), "word").collect()]
 
 
 def fit(rows: list[tuple[str, str]], steps: int = TRAINING_STEPS, common: list[tuple[str, str]] | None = None) -> Model:

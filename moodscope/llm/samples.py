@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts into which the rows of one key are dealt before they are ranked together.
+PARTS = 16
+
+
+def first_of_each(rows: DataFrame, key: str, order: list[Column], limit: int, spread_by: str) -> DataFrame:
+    """The first ``limit`` rows of each ``key``.
+
+    The first rows of each of a key's parts are found before those of the key, so no task
+    ranks all rows of a frequent key. ``spread_by`` is the column whose hash makes the parts.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(PARTS))
+    for within in ([key, part], [key]):
+        place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+        rows = rows.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+    return rows
+
 
 def sample_texts(documents: DataFrame, labels: DataFrame, limit: int, text: str = "text") -> DataFrame:
     """``doc_id, label, text`` of at most ``limit`` labelled documents, whole texts.
@@ -26,9 +42,8 @@ def sample_each_label(documents: DataFrame, limit: int, label: str, text: str =
     out, and of rows with equal id and label one counts.
     """
     rows = documents.select("doc_id", F.col(label).alias("label"), F.col(text).alias("text")).dropna()
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    drawn = rows.select("doc_id", "label", F.row_number().over(order).alias("place")).where(F.col("place") <= limit)
-    drawn = drawn.select("doc_id", "label").distinct()
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    drawn = first_of_each(rows.select("doc_id", "label"), "label", order, limit, spread_by="doc_id").distinct()
     return rows.join(F.broadcast(drawn), ["doc_id", "label"]).groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
 

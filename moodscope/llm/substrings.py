@@ -1,11 +1,9 @@
-"""Removal of passages that an earlier document already has.
-
-Every document is parsed relative to all earlier ones, in the manner of
-relative Lempel-Ziv compression: from left to right, the longest run of words
-that the reference also has becomes a factor. A factor is a duplicate if it has
-at least 13 words. The reference is indexed in blocks of 13 words, so a factor
-grows for as long as the next block is known, and where one ends the block at
-its boundary decides whether another begins.
+"""Removal of passages that earlier documents already have.
+
+A document is compared with all earlier ones in blocks of 13 words. Each block is
+looked up in an index of those that occur in several documents, and neighbouring
+blocks that an earlier document has grow together to a factor: a span of at least 13 words to be removed.
+The blocks of one factor may come from different earlier documents.
 
 The index must not hold every block of a huge collection. A block is therefore
 named by a seed, the smallest hash among its runs of 5 words. Equal blocks have

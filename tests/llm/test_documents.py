@@ -17,6 +17,7 @@ from moodscope.llm import (
     contamination,
     language,
     quality,
+    samples,
     sharding,
     simhash,
     substrings,
@@ -176,6 +177,26 @@ def test_large_groups_are_numbered_in_buckets_of_their_own(spark):
         assert sorted(linked + slots[shard, None]) == list(range(30))
 
 
+def test_every_letter_of_text_without_blanks_counts():
+    # Two made-up languages that differ in the middle of their long words alone.
+    random.seed(8)
+    rows = [(name, "".join(random.choices("xyz", k=40)) + "".join(random.choices(letters, k=60)) + "".join(random.choices("xyz", k=40)))
+            for name, letters in (("a", "klm"), ("b", "rst")) for _ in range(30)]
+    model = language.fit(rows[:20] + rows[30:50])
+    scores = language.WordScores(model)
+    for name, text in rows[20:30] + rows[50:]:
+        owner, found = language.label_words([text], scores)
+        assert len(owner) == 3 and model.languages[found.sum(axis=0).argmax()] == name
+
+
+def test_first_rows_of_each_key(spark):
+    rows = [(key, random.random(), i) for i in range(900) for key in ("a", "b" if i % 9 == 0 else "a")]
+    table = spark.createDataFrame(rows, "key string, size double, id int")
+    found = samples.first_of_each(table, "key", [F.desc("size"), F.col("id")], 20, spread_by="id").collect()
+    expected = [row for key in "ab" for row in sorted((r for r in rows if r[0] == key), key=lambda row: (-row[1], row[2]))[:20]]
+    assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = [passage(i % 70) for i in range(200)] + ["hot"] * 100 + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")

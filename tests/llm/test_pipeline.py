@@ -1,5 +1,7 @@
 """The corpus pipeline on documents made up for the test, written stage by stage."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -33,3 +35,15 @@ def test_repeated_rows_and_ids_neither_multiply_nor_replace_each_other(spark, tm
     spark.createDataFrame([(1, words("a"))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     clean = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()
     assert [(r.doc_id, r.text) for r in clean] == [(2, words("d"))]
+
+
+def test_stages_keep_columns_of_any_name(spark, data_root, tmp_path):
+    """Columns named like those that stages use inside, and none for the number of characters."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").drop("n_chars")
+    names = ["key", "row", "changed", "score", "lang_pred", "component_id", "factors", "a.b"]
+    named = docs.withColumns({name: F.concat(F.lit(name), "doc_id") for name in names})
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        kept = stage(spark, named, f"{data_root}/sf0.001")
+        assert kept.columns == named.columns, name
+        rows = kept.collect()
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names)
