@@ -26,13 +26,18 @@ def combine_corpora(spark: SparkSession, data_dir: str) -> DataFrame:
     wide export and of the written union are written beside it. Returns the
     written corpus, read back.
     """
-    path = output_dir(spark, data_dir, "combined_corpus")
+    return write_combined_corpus(spark, data_dir, "combined_corpus")
+
+
+def write_combined_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Write the combined corpus as output ``name`` and its row counts as ``name`` with ``_counts``; return the corpus."""
+    path = output_dir(spark, data_dir, name)
     write_corpus(common.corpus(spark, data_dir), path)
     written = spark.read.parquet(path).select(*CORPUS_COLUMNS)
     counts = merge_audit(spark, data_dir).where(F.col("stage") != F.lit("combined")).unionByName(
         written.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit("combined").alias("stage"), "row_count")
     )
-    write_corpus(counts.coalesce(1), output_dir(spark, data_dir, "combined_corpus_counts"))
+    write_corpus(counts.coalesce(1), output_dir(spark, data_dir, f"{name}_counts"))
     return written
 
 

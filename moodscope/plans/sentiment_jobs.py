@@ -22,6 +22,7 @@ from moodscope.operators.sentiment import (
     score_sentiment,
 )
 from moodscope.plans import common
+from moodscope.plans.corpus_jobs import write_combined_corpus
 from moodscope.schema import CATEGORIES, CORPUS_COLUMNS, column_name
 from moodscope.sources.io import output_dir, read_table, write_corpus, write_report
 
@@ -139,14 +140,14 @@ def cohens_d_hate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study from the raw exports.
 
-    Stages, each replacing its own earlier output: write the combined corpus;
+    Stages, each replacing its own earlier output: write the combined corpus and its row counts;
     total characters and tokens (written as a one-row table); scored
     conversations and scored messages (Parquet, read from the written corpus);
     the 14-cohort report (CSV); then the verdict-grain Welch test and Cohen's
     d from the written scored conversations, returned as one row.
     """
     lex = common.lexicon(spark, data_dir)
-    corpus = _persisted(spark, common.corpus(spark, data_dir), data_dir, "study/combined_corpus")
+    corpus = write_combined_corpus(spark, data_dir, "study/combined_corpus")
     tokens = corpus.agg(F.coalesce(F.sum(character_count()), F.lit(0)).cast("bigint").alias("total_characters"))
     tokens = tokens.withColumn("estimated_tokens", F.col("total_characters") / F.lit(4.0))
     write_corpus(tokens, output_dir(spark, data_dir, "study/token_estimate"))
@@ -170,17 +171,13 @@ def toxicity_sentiment_study(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _category_flags(df: DataFrame) -> DataFrame:
-    return moderation_flags(df)
-
-
 def _per_category(df: DataFrame, test) -> DataFrame:
     """Run a two-group test once per category in a single aggregation.
 
     The rows are stacked by category (11 copies of two columns), then grouped
     by category, so all categories share one scan and one shuffle.
     """
-    flagged = _category_flags(df)
+    flagged = moderation_flags(df)
     stacked = flagged.select(
         SCORE,
         F.inline(F.array(*[

@@ -53,6 +53,36 @@ def test_a_stopped_build_goes_on_with_the_next_batch(spark, tmp_path):
     assert sorted(r.id for r in built.collect()) == [0, 1, 2, 3, 4]
 
 
+def test_a_build_goes_on_after_a_stop_at_any_place(spark, tmp_path):
+    """Folders as a stopped write leaves them: parts of files, but no mark that the write is complete."""
+    batches = [(1, spark.range(3)), (2, spark.range(3, 5))]
+
+    def rows_after(name, *stopped):
+        for folder in stopped:
+            os.makedirs(f"{tmp_path}/{name}/{folder}/_temporary/0")
+        for _ in range(2):
+            built = version_jobs.build_incrementally(spark, batches, f"{tmp_path}/{name}/table", f"{tmp_path}/{name}/ledger")
+            assert sorted(row.id for row in built.collect()) == [0, 1, 2, 3, 4]
+
+    rows_after("in_a_batch", "table/batch=1")
+    rows_after("in_the_first_entry", "ledger/entry=1")
+    spark.range(100).write.parquet(f"{tmp_path}/before_an_entry/table/batch=1")
+    rows_after("before_an_entry", "ledger/entry=1", "ledger/entry=2")
+
+
+def test_the_merged_row_does_not_depend_on_the_order_of_repeated_ids(spark, data_root, tmp_path):
+    wide = spark.read.parquet(f"{data_root}/sf0.001/chat_wide.parquet").limit(1)
+    canon = spark.read.parquet(f"{data_root}/sf0.001/chat_canon.parquet").limit(1)
+    changed = [canon, canon.withColumn("redacted", ~F.coalesce("redacted", F.lit(False))), canon.withColumn("model", F.lit("another"))]
+    found = set()
+    for name, order in (("a", (0, 1, 2)), ("b", (2, 1, 0)), ("c", (1, 0, 2))):
+        wide.write.parquet(f"{tmp_path}/{name}/chat_wide.parquet")
+        rows = changed[order[0]].union(changed[order[1]]).union(changed[order[2]])
+        rows.coalesce(1).write.parquet(f"{tmp_path}/{name}/chat_canon.parquet")
+        found.add(str(version_jobs.upserted_corpus(spark, f"{tmp_path}/{name}").where("source = 'chat_canon'").collect()))
+    assert len(found) == 1
+
+
 def test_prompt_scorer_must_have_two_outputs(spark):
     import numpy as np
 
