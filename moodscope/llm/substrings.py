@@ -1,9 +1,12 @@
-"""Removal of passages that earlier documents already have.
+"""Removal of passages that earlier documents already have, by relative Lempel-Ziv parsing.
 
-A document is compared with all earlier ones in blocks of 13 words. Each block is
-looked up in an index of those that occur in several documents, and neighbouring
-blocks that an earlier document has grow together to a factor: a span of at least 13 words to be removed.
-The blocks of one factor may come from different earlier documents.
+The reference is an index of blocks of 13 words. Each block stands there once, with
+a place: a document with the smallest id that has it, and the word at which it starts.
+A document is factored greedily against these places. A factor starts with the next
+block that an earlier document has, and grows word by word while the places follow
+each other in that one document. So each factor is an unbroken copy of 13 words
+or more. Blocks across the boundary of two factors are looked up like all others, so no
+repeated word is missed there. The words of all factors are removed.
 
 The index must not hold every block of a huge collection. A block is therefore
 named by a seed, the smallest hash among its runs of 5 words. Equal blocks have
@@ -26,7 +29,7 @@ from moodscope.sources.io import materialize, read_table
 
 BLOCK_WORDS = 13
 SEED_WORDS = 5
-FACTOR_TYPE = "struct<n_words:bigint,factors:array<struct<start:int,length:int>>,kept_text:string>"
+BLOCK_TYPE = pa.struct([("block", pa.int64()), ("place", pa.int32())])
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -58,25 +61,30 @@ def block_seeds(words: np.ndarray, block_words: int = BLOCK_WORDS) -> np.ndarray
     return seeds.view(np.int64)
 
 
-def parse(data: bytes, known: np.ndarray, block_words: int = BLOCK_WORDS) -> tuple[int, list[dict], bytes]:
+def parse(data: bytes, starts: np.ndarray, sources: np.ndarray, places: np.ndarray,
+          block_words: int = BLOCK_WORDS) -> tuple[int, list[dict], bytes]:
     """Words, duplicate factors and remaining text of a document.
 
-    ``known`` says for each block of the document whether the reference has it.
+    ``starts`` are the words at which its indexed blocks start, in order, ``sources`` the
+    documents that have them and ``places`` the words at which they start there. Where two
+    factors overlap, the first one has the words.
     White space after a removed word goes with it; all else stays as it is.
     """
     letters = np.frombuffer(data, dtype=np.uint8)
     blank = (letters == 32) | ((letters >= 9) & (letters <= 13))
-    starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
-    edges = np.flatnonzero(np.diff(np.concatenate([[False], known, [False]]).astype(np.int8)))
+    bounds = [*np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]])).tolist(), len(data)]
+    broken = (np.diff(starts) != 1) | (np.diff(places) != 1) | (sources[1:] != sources[:-1])
+    heads = np.flatnonzero(np.concatenate([[True], broken]))
+    lasts = np.append(heads[1:], len(starts)) - 1
     factors, kept, word, byte = [], [], 0, 0
-    bounds = [*starts.tolist(), len(data)]
-    for first, last in edges.reshape(-1, 2).tolist():
-        start, end = max(word, first), last + block_words - 1
-        factors.append({"start": start, "length": end - start})
+    for head, last in zip(heads.tolist(), lasts.tolist()):
+        first, end = int(starts[head]), int(starts[last]) + block_words
+        start = max(word, first)
+        factors.append({"start": start, "length": end - start, "source": sources[head], "place": int(places[head]) + start - first})
         kept.append(data[byte : bounds[start]])
         word, byte = end, bounds[end]
     kept.append(data[byte:])
-    return len(starts), factors, b"".join(kept)
+    return len(bounds) - 1, factors, b"".join(kept)
 
 
 def _paired(run, return_type: str):
@@ -90,13 +98,9 @@ def _paired(run, return_type: str):
     return scored.asNondeterministic()
 
 
-def _numbers(keys) -> np.ndarray:
-    return keys.values.to_numpy(zero_copy_only=False) if keys.is_valid else np.empty(0, dtype=np.int64)
-
-
-def _lists(rows: list[np.ndarray]) -> pa.Array:
+def _lists(rows: list[pa.Array], kind: pa.DataType) -> pa.Array:
     offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*rows, np.empty(0, dtype=np.int64)])))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.concat_arrays([*rows, pa.array([], kind)]))
 
 
 def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column: str = "doc_id",
@@ -105,7 +109,8 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
 
     A word is removed if it lies in a run of ``block_words`` words that also
     occurs in a document with a smaller id; all documents are judged as they
-    came in. ``factors`` are the removed spans, counted in words, and
+    came in. ``factors`` are the removed spans: their ``start`` and ``length`` in
+    words, and the ``source`` document and ``place`` in it that they repeat.
     ``kept_text`` is what remains. Words are runs without ASCII white space,
     compared as they are.
 
@@ -114,40 +119,49 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
     other: none is earlier. Further columns are ignored.
     """
     docs = documents.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text"), *kept)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def seeds_of():
-        return lambda texts: _lists([np.unique(block_seeds(word_hashes((t or "").encode()), block_words)) for t in texts])
+        def run(texts):
+            rows = (np.unique(block_seeds(word_hashes((t or "").encode()), block_words)) for t in texts)
+            return _lists([pa.array(seeds) for seeds in rows], pa.int64())
+
+        return run
 
     def shared_blocks(texts: pa.Array, keys: pa.Array) -> pa.Array:
         rows = []
         for body, seeds in zip(texts, keys):
-            shared = _numbers(seeds)
-            if not len(shared):
-                rows.append(shared)
-                continue
-            words = word_hashes(body.as_py().encode())
-            blocks = run_hashes(words, block_words, salt=2).view(np.int64)
-            rows.append(np.unique(blocks[np.isin(block_seeds(words, block_words), shared)]))
-        return _lists(rows)
+            if seeds.is_valid and body.is_valid:
+                words = word_hashes(body.as_py().encode())
+                places = np.flatnonzero(np.isin(block_seeds(words, block_words), seeds.values.to_numpy()))
+                blocks, first = np.unique(run_hashes(words, block_words, salt=2)[places].view(np.int64), return_index=True)
+                columns = [pa.array(blocks), pa.array(places[first].astype(np.int32))]
+                rows.append(pa.StructArray.from_arrays(columns, fields=list(BLOCK_TYPE)))
+            else:
+                rows.append(pa.array([], BLOCK_TYPE))
+        return _lists(rows, BLOCK_TYPE)
 
     def factored(texts: pa.Array, keys: pa.Array) -> pa.Array:
         rows = []
-        for body, blocks in zip(texts, keys):
+        for body, found in zip(texts, keys):
             if not body.is_valid:
                 rows.append({"n_words": 0, "factors": [], "kept_text": None})
                 continue
-            data, repeated = body.as_py().encode(), _numbers(blocks)
-            if len(repeated):
-                known = np.isin(run_hashes(word_hashes(data), block_words, salt=2).view(np.int64), repeated)
-                n_words, factors, kept = parse(data, known, block_words)
-                rows.append({"n_words": n_words, "factors": factors, "kept_text": kept.decode()})
+            data, starts = body.as_py().encode(), np.empty(0, dtype=np.int64)
+            if found.is_valid:
+                indexed, sources, places = (column.to_numpy(zero_copy_only=False) for column in found.values.flatten())
+                order = np.argsort(indexed)
+                blocks = run_hashes(word_hashes(data), block_words, salt=2).view(np.int64)
+                nearest = order[np.minimum(np.searchsorted(indexed, blocks, sorter=order), len(order) - 1)]
+                starts = np.flatnonzero(indexed[nearest] == blocks)
+            if len(starts):
+                n_words, factors, left = parse(data, starts, sources[nearest[starts]], places[nearest[starts]], block_words)
+                rows.append({"n_words": n_words, "factors": factors, "kept_text": left.decode()})
             else:
                 rows.append({"n_words": len(data.split()), "factors": [], "kept_text": body.as_py()})
-        return pa.array(rows, pa.struct([
-            ("n_words", pa.int64()),
-            ("factors", pa.list_(pa.struct([("start", pa.int32()), ("length", pa.int32())]))),
-            ("kept_text", pa.string()),
-        ]))
+        source = keys.type.value_type.field("source").type
+        factor = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source", source), ("place", pa.int32())])
+        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("factors", pa.list_(factor)), ("kept_text", pa.string())]))
 
     seeded = docs.where("doc_id is not null").select("doc_id", text_function(seeds_of, "array<bigint>")("text").alias("s"))
     seeded = seeded.select("doc_id", F.explode("s").alias("seed"))
@@ -155,13 +169,16 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
     seeds = materialize(seeded.join(common.select("seed"), "seed").groupBy("doc_id").agg(F.collect_set("seed").alias("seeds")))
 
     blocks = docs.join(seeds, "doc_id", "left")
-    blocks = blocks.select("doc_id", _paired(shared_blocks, "array<bigint>")("text", "seeds").alias("b"))
-    blocks = blocks.select("doc_id", F.explode("b").alias("block"))
-    first = blocks.groupBy("block").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeated = blocks.join(first, "block").where("doc_id > low").groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
+    blocks = blocks.select("doc_id", _paired(shared_blocks, "array<struct<block:bigint,place:int>>")("text", "seeds").alias("b"))
+    blocks = blocks.select("doc_id", F.inline("b"))
+    index = blocks.groupBy("block").agg(F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("place"))
+    repeated = blocks.select("doc_id", "block").join(index, "block").where("doc_id > source")
+    repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("block", "source", "place")).alias("blocks"))
 
     parsed = docs.join(repeated, "doc_id", "left")
-    return parsed.select("doc_id", _paired(factored, FACTOR_TYPE)("text", "blocks").alias("p"), *kept).select("doc_id", "p.*", *kept)
+    factors = f"array<struct<start:int,length:int,source:{id_type},place:int>>"
+    parse_type = f"struct<n_words:bigint,factors:{factors},kept_text:string>"
+    return parsed.select("doc_id", _paired(factored, parse_type)("text", "blocks").alias("p"), *kept).select("doc_id", "p.*", *kept)
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -126,9 +126,28 @@ def test_removed_words_are_those_of_earlier_windows(documents):
         assert {k for f in row.factors for k in range(f.start, f.start + f.length)} == gone
         assert find_words(row.kept_text or "") == [x for k, x in enumerate(w) if k not in gone]
         assert gone or row.kept_text == TEXTS[row.doc_id]
+        for f in row.factors:
+            assert f.source < row.doc_id
+            assert w[f.start : f.start + f.length] == words[f.source][f.place : f.place + f.length]
     assert len(rows) == len(TEXTS)
 
 
+def test_factors_grow_as_long_as_one_document_goes_on(spark):
+    a, b = [f"a{i}" for i in range(40)], [f"b{i}" for i in range(40)]
+    texts = {1: a, 2: b, 3: ["x", *a[5:30], *b[10:25], "y"], 4: ["x", *a[20:30], *b[10:14], "z"], 5: a[:12]}
+    rows = [(i, " ".join(words)) for i, words in texts.items()]
+    # Id 4 comes twice, with different texts: each is judged by itself.
+    documents = spark.createDataFrame([*rows, (4, " ".join(["q", "r", *b[:13]])), (4, None), rows[0]], "doc_id long, text string")
+    found = sorted((r.doc_id, r.n_words, [tuple(f) for f in r.factors]) for r in substrings.remove_repeated_passages(documents).collect())
+    assert found == [
+        (1, 40, []), (1, 40, []), (2, 40, []),
+        (3, 42, [(1, 25, 1, 5), (26, 15, 2, 10)]),
+        (4, 0, []), (4, 15, [(2, 13, 2, 0)]),
+        (4, 16, [(1, 14, 3, 16)]),  # across the boundary of the copies that id 3 is made of
+        (5, 12, []),
+    ]
+
+
 def test_contamination_survives_changed_words_and_spares_others(spark):
     items = spark.createDataFrame([(1, passage(10)), (2, passage(11, 12)), (3, "too short"), (4, None), (5, "")],
                                   "item_id long, text string")
