@@ -5,41 +5,38 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodscope.functions.text import code_points, word_tokens
-from moodscope.operators.sentiment import lexicon_column
 from moodscope.plans import common
 
 # A token is reported as frequent when it makes up at least this share of all tokens.
 HEAVY_HITTER_SHARE = 0.005
 
 
-def lexicon_tokens(tokens: Column, lexicon: Column) -> Column:
-    """The tokens of an array that are lexicon words (each occurrence kept)."""
-    return F.filter(tokens, lambda t: F.map_contains_key(lexicon, t))
+def _words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct words of the lexicon. Spark sends them to every task if they are few."""
+    return common.lexicon(spark, data_dir).select("token").dropna().distinct()
 
 
 def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of word tokens found in the lexicon, per raw language label."""
-    lex = lexicon_column(common.lexicon(spark, data_dir))
-    df = common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False).select(
-        "language", word_tokens(F.col("full_conversation_text")).alias("_t")
-    )
-    out = df.groupBy("language").agg(
-        F.coalesce(F.sum(F.size("_t")), F.lit(0)).cast("bigint").alias("tokens"),
-        F.coalesce(F.sum(F.size(lexicon_tokens(F.col("_t"), lex))), F.lit(0)).cast("bigint").alias("lexicon_tokens"),
+    texts = common.slim_corpus(spark, data_dir, keep=("language",), text=True, moderation=False)
+    tokens = texts.select("language", F.explode_outer(word_tokens(F.col("full_conversation_text"))).alias("token"))
+    counts = tokens.groupBy("language", "token").agg(F.count("token").alias("n"))
+    known = _words(spark, data_dir).withColumn("known", F.lit(True))
+    out = counts.join(known, "token", "left").groupBy("language").agg(
+        F.sum("n").alias("tokens"),
+        F.coalesce(F.sum(F.when(F.col("known"), F.col("n"))), F.lit(0)).cast("bigint").alias("lexicon_tokens"),
     )
     return out.withColumn("coverage", F.try_divide(F.col("lexicon_tokens"), F.col("tokens")))
 
 
 def _flagged_lexicon_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    lex = lexicon_column(common.lexicon(spark, data_dir))
     msgs = common.message_pairs(spark, data_dir).where(F.col("flagged").isNotNull())
-    return msgs.select(
-        "flagged", F.explode(lexicon_tokens(word_tokens(F.col("content")), lex)).alias("token")
-    )
+    tokens = msgs.select("flagged", F.explode(word_tokens(F.col("content"))).alias("token"))
+    return tokens.join(_words(spark, data_dir), "token", "left_semi")
 
 
 def top_lexicon_tokens_flagged(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
