@@ -52,8 +52,11 @@ def run_hashes(words: np.ndarray, length: int, salt: int) -> np.ndarray:
 
 
 def block_seeds(words: np.ndarray, block_words: int = BLOCK_WORDS) -> np.ndarray:
-    """For each block of words, the smallest hash among its runs of SEED_WORDS words."""
-    runs = run_hashes(words, SEED_WORDS, salt=1)
+    """For each block of words, the smallest hash among its runs of SEED_WORDS words.
+
+    Seeds have 48 bits, to shuffle less. Unequal runs with one hash cost an index entry, never a wrong result.
+    """
+    runs = run_hashes(words, SEED_WORDS, salt=1) >> np.uint64(16)
     count = max(0, len(words) - block_words + 1)
     seeds = runs[:count].copy()
     for i in range(1, block_words - SEED_WORDS + 1):
@@ -88,12 +91,12 @@ def parse(data: bytes, starts: np.ndarray, sources: np.ndarray, places: np.ndarr
 
 
 def _paired(run, return_type: str):
-    """A column function of a text and an array of bigints, one row at a time within Arrow batches."""
+    """A column function of a text and of arrays that belong to it, by Arrow batches."""
 
     @F.arrow_udf(return_type)
-    def scored(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, keys in batches:
-            yield run(texts, keys)
+    def scored(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield run(*batch)
 
     return scored.asNondeterministic()
 
@@ -141,15 +144,15 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
                 rows.append(pa.array([], BLOCK_TYPE))
         return _lists(rows, BLOCK_TYPE)
 
-    def factored(texts: pa.Array, keys: pa.Array) -> pa.Array:
+    def factored(texts: pa.Array, *lists: pa.Array) -> pa.Array:
         rows = []
-        for body, found in zip(texts, keys):
+        for body, *found in zip(texts, *lists):
             if not body.is_valid:
                 rows.append({"n_words": 0, "factors": [], "kept_text": None})
                 continue
             data, starts = body.as_py().encode(), np.empty(0, dtype=np.int64)
-            if found.is_valid:
-                indexed, sources, places = (column.to_numpy(zero_copy_only=False) for column in found.values.flatten())
+            if found[0].is_valid:
+                indexed, sources, places = (column.values.to_numpy(zero_copy_only=False) for column in found)
                 order = np.argsort(indexed)
                 blocks = run_hashes(word_hashes(data), block_words, salt=2).view(np.int64)
                 nearest = order[np.minimum(np.searchsorted(indexed, blocks, sorter=order), len(order) - 1)]
@@ -159,7 +162,7 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
                 rows.append({"n_words": n_words, "factors": factors, "kept_text": left.decode()})
             else:
                 rows.append({"n_words": len(data.split()), "factors": [], "kept_text": body.as_py()})
-        source = keys.type.value_type.field("source").type
+        source = lists[1].type.value_type
         factor = pa.struct([("start", pa.int32()), ("length", pa.int32()), ("source", source), ("place", pa.int32())])
         return pa.array(rows, pa.struct([("n_words", pa.int64()), ("factors", pa.list_(factor)), ("kept_text", pa.string())]))
 
@@ -173,12 +176,14 @@ def remove_repeated_passages(documents: DataFrame, text: str = "text", id_column
     blocks = blocks.select("doc_id", F.inline("b"))
     index = blocks.groupBy("block").agg(F.min("doc_id").alias("source"), F.min_by("place", "doc_id").alias("place"))
     repeated = blocks.select("doc_id", "block").join(index, "block").where("doc_id > source")
-    repeated = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("block", "source", "place")).alias("blocks"))
+    # Three lists in the same order, as no value is NULL. They take less room than one list of structs.
+    found = ["block", "source", "place"]
+    repeated = repeated.groupBy("doc_id").agg(*[F.collect_list(name).alias(f"{name}s") for name in found])
 
     parsed = docs.join(repeated, "doc_id", "left")
     factors = f"array<struct<start:int,length:int,source:{id_type},place:int>>"
     parse_type = f"struct<n_words:bigint,factors:{factors},kept_text:string>"
-    return parsed.select("doc_id", _paired(factored, parse_type)("text", "blocks").alias("p"), *kept).select("doc_id", "p.*", *kept)
+    return parsed.select("doc_id", _paired(factored, parse_type)("text", "blocks", "sources", "places").alias("p"), *kept).select("doc_id", "p.*", *kept)
 
 
 def deduplicate_passages(spark: SparkSession, data_dir: str) -> DataFrame:
