@@ -184,6 +184,28 @@ def test_changed_excerpts_from_inside_long_items_are_found(spark):
     assert len(found) > 30
 
 
+def test_a_large_benchmark_is_found_without_shuffling_whole_texts(spark, monkeypatch):
+    items = [(i, passage(300 + i, 40)) for i in range(30)] + [(30, passage(300, 40)), (31, passage(301, 40) + " more")]
+    texts = [(i, f"{passage(400 + i, 3000 if i == 0 else 5)} {passage(300 + i, 40)} {passage(500 + i, 5)}") for i in range(20)]
+    texts += [(None, passage(302, 25)), (20, passage(600)), (21, None)]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    expected = {None: [2], 0: [0, 30], 1: [1, 31]} | {i: [i] for i in range(2, 20)}
+    widest, places_in = [], contamination.places_in
+
+    def watched(*inputs):
+        places = places_in(*inputs)
+        widest.append(places.agg(F.max(F.size("words"))).first()[0])
+        return places
+
+    assert {r.doc_id: r.item_ids for r in contamination.find_contamination(docs, items).collect()} == expected
+    monkeypatch.setattr(contamination, "places_in", watched)
+    monkeypatch.setattr(contamination, "BROADCAST_HASHES", 100)
+    monkeypatch.setattr(contamination, "FILTER_HASHES", 1000)
+    assert {r.doc_id: r.item_ids for r in contamination.find_contamination(docs, items).collect()} == expected
+    assert widest == [2 * contamination.COMPARED_WORDS]
+
+
 def test_large_groups_are_numbered_in_buckets_of_their_own(spark):
     rows = [(i, i % 2, 0, 7 if i < 40 else None, 40 if i < 40 else None, 1) for i in range(60)]
     rows = spark.createDataFrame(rows, "node long, shard int, leave int, link long, members long, text_hash long")
