@@ -18,6 +18,7 @@ several documents are indexed at all.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,16 +37,21 @@ def word_hashes(data: bytes) -> np.ndarray:
     """A 64-bit hash for each run of bytes without ASCII white space."""
     import xxhash
 
-    return np.array(list(map(xxhash.xxh3_64_intdigest, data.split())), dtype=np.uint64)
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, data.split())), dtype=np.uint64)
+
+
+@cache
+def run_factors(length: int, salt: int) -> np.ndarray:
+    """Random odd factors, one for each word of a run."""
+    return np.random.default_rng(salt).integers(1 << 63, size=length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def run_hashes(words: np.ndarray, length: int, salt: int) -> np.ndarray:
     """A 64-bit hash for each run of ``length`` words, in order of their starts."""
-    factors = np.random.default_rng(salt).integers(1 << 63, size=length, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-    count = max(0, len(words) - length + 1)
-    total = np.zeros(count, dtype=np.uint64)
-    for i, factor in enumerate(factors):
-        total += words[i : i + count] * factor
+    if len(words) < length:
+        return np.empty(0, dtype=np.uint64)
+    factors = run_factors(length, salt)
+    total = np.correlate(words, factors, "valid")
     total ^= total >> np.uint64(32)
     total *= factors[0]
     return total ^ (total >> np.uint64(29))
@@ -56,12 +62,14 @@ def block_seeds(words: np.ndarray, block_words: int = BLOCK_WORDS) -> np.ndarray
 
     Seeds have 48 bits, to shuffle less. Unequal runs with one hash cost an index entry, never a wrong result.
     """
-    runs = run_hashes(words, SEED_WORDS, salt=1) >> np.uint64(16)
+    seeds = run_hashes(words, SEED_WORDS, salt=1) >> np.uint64(16)
     count = max(0, len(words) - block_words + 1)
-    seeds = runs[:count].copy()
-    for i in range(1, block_words - SEED_WORDS + 1):
-        np.minimum(seeds, runs[i : i + count], out=seeds)
-    return seeds.view(np.int64)
+    # Smallest of 1, 2, 4 ... neighbouring runs, then of two such stretches that cover the block.
+    runs, width = block_words - SEED_WORDS + 1, 1
+    while 2 * width <= runs:
+        seeds = np.minimum(seeds[:-width], seeds[width:])
+        width *= 2
+    return np.minimum(seeds[:count], seeds[runs - width :][:count]).view(np.int64)
 
 
 def parse(data: bytes, starts: np.ndarray, sources: np.ndarray, places: np.ndarray,
